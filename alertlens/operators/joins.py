@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have and still be shipped to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the (static) lookup side only. Beyond the bound the
+    side is returned unmarked and the optimizer plans a shuffle join, with
+    adaptive execution splitting skewed partitions.
+    """
+    n = side.count()
+    return F.broadcast(side) if n <= max_rows else side
