@@ -14,9 +14,9 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC), text.try_cast("timestamp"))
 
 
-def format_iso_utc(ts: Column) -> Column:
-    """Timestamp to ISO-8601 UTC text with milliseconds (session time zone is UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+def format_iso_utc(ts: Column, fraction_digits: int = 6) -> Column:
+    """Timestamp to ISO-8601 UTC text (the session time zone is UTC)."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss." + "S" * fraction_digits + "'Z'")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
