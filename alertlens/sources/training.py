@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from alertlens.schemas import TRAINING_ROW
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_training_csv(spark: SparkSession, path: str, quoted_empty_is_null: bool = False) -> DataFrame:
     """Read the export: header row skipped, seven columns by position.
 
     Quoted fields may hold commas, doubled quotes and line breaks; a
     sentiment that is not an integer becomes null and no row is dropped.
+    An unquoted empty field is null; a quoted empty field ("") stays an
+    empty string unless ``quoted_empty_is_null``.
     """
-    return (spark.read.schema(TRAINING_ROW)
+    reader = spark.read
+    if not quoted_empty_is_null:
+        # a null marker that cannot occur in text, so only unquoted empty fields are null
+        reader = reader.option("nullValue", "\u0000")
+    return (reader.schema(TRAINING_ROW)
             .option("header", "true")
             .option("multiLine", "true")
             .option("quote", '"')
