@@ -93,3 +93,9 @@ def approx_distinct_places(spark: SparkSession, folder: str, rsd: float = 0.01)
     return df.groupBy(F.to_date("created_at_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.approx_count_distinct("place_key", rsd).alias("n_places"))
+
+
+def fuzzy_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched place lines resolved by canonical form or closest spelling."""
+    from alertlens.operators.fuzzy import fuzzy_geocode as resolve
+    return resolve(located_alerts(spark, folder), gazetteer(spark, folder))
