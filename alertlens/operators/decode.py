@@ -35,12 +35,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     text = utf8_text(value)
     utf8 = is_utf8(value)
     parse_ok = value.isNotNull() & (F.length(value) > 0) & utf8
-    df = records.withColumns({
-        "value_text": text,
-        "valid_utf8": utf8,
-        "_alert": F.when(parse_ok, parse_alert_json(text)),
-    })
+    decoded = F.struct(text.alias("value_text"), utf8.alias("valid_utf8"),
+                       F.when(parse_ok, parse_alert_json(text)).alias("_alert"))
+    # A one-element generator keeps the JSON parse in one place: filters on the
+    # decoded fields cannot be pushed below it and re-parse the value.
+    df = records.select(*records.columns, F.inline(F.array(decoded)))
     alert = F.col("_alert")
+    parse_ok = value.isNotNull() & (F.length(value) > 0) & F.col("valid_utf8")
     corrupt = ~parse_ok | alert.isNull() | alert[CORRUPT_COLUMN].isNotNull()
     df = df.withColumn("corrupt", corrupt)
     fields = {name: F.when(~F.col("corrupt"), alert[name]) for name in ALERT_FIELDS}

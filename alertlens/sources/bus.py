@@ -19,8 +19,18 @@ BUS_COLUMNS = [f.name for f in BUS_RECORD.fields]
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed bus records (Parquet)."""
-    return spark.read.schema(BUS_RECORD).parquet(path)
+    """Batch read of landed bus records (Parquet).
+
+    Decoding JSON is CPU-bound, so a landing too small to give every core a
+    file split is spread round-robin first; a large landing is read as split.
+    """
+    return spread(spark.read.schema(BUS_RECORD).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def stream_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
