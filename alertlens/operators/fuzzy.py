@@ -98,6 +98,7 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
                         F.when(F.col("c_key").isNotNull(), "canonical")
                         .when(F.col("f_key").isNotNull(), "fuzzy").alias("method"),
                         F.when(F.col("c_key").isNotNull(), F.lit(0.0)).otherwise(F.col("distance")).alias("distance")))
-    return (misses.select("id", "location", "place_key").join(resolved, "place_key", "left")
+    # one row per distinct unmatched key; broadcast after a size check
+    return (misses.select("id", "location", "place_key").join(bounded_broadcast(resolved), "place_key", "left")
             .select("id", "location", "place_key", "resolved_key", F.col("r_lat").alias("lat"),
                     F.col("r_lng").alias("lng"), "method", "distance"))

@@ -302,6 +302,50 @@ SELECT poll_id, CAST(pos AS INTEGER) AS position, fetched_at, query,
        item.id AS id, item.created_at AS created_at, item.text AS text, item.author AS author, item.lang AS lang
 FROM items"""
 
+PAGE_OVERLAP = """
+WITH polls AS (
+  SELECT poll_id, query, fetched_at, len(data) AS n_items,
+         lag(poll_id) OVER (PARTITION BY query ORDER BY fetched_at, poll_id) AS prev_poll_id
+  FROM search_pages WHERE data IS NOT NULL AND len(data) > 0),
+items AS (
+  SELECT p.poll_id, p.query, p.fetched_at, unnest(s.data).id AS id
+  FROM polls p JOIN search_pages s ON s.poll_id = p.poll_id),
+firsts AS (
+  SELECT query, id, arg_min(poll_id, (fetched_at, poll_id)) AS first_poll FROM items
+  WHERE id IS NOT NULL GROUP BY query, id),
+new_counts AS (
+  SELECT i.poll_id, count(*) FILTER (WHERE i.id IS NULL OR f.first_poll = i.poll_id) AS n_new
+  FROM items i LEFT JOIN firsts f ON f.query = i.query AND f.id = i.id GROUP BY i.poll_id),
+shared AS (
+  SELECT DISTINCT p.poll_id FROM polls p
+  JOIN items a ON a.poll_id = p.poll_id
+  JOIN items b ON b.poll_id = p.prev_poll_id AND b.id = a.id)
+SELECT p.poll_id, p.query, CAST(p.n_items AS INTEGER) AS n_items, CAST(coalesce(n.n_new, 0) AS INTEGER) AS n_new,
+       (p.prev_poll_id IS NOT NULL AND p.n_items = 100 AND s.poll_id IS NULL) AS possible_gap
+FROM polls p LEFT JOIN new_counts n ON n.poll_id = p.poll_id LEFT JOIN shared s ON s.poll_id = p.poll_id"""
+
+INCIDENT_BURSTS = "WITH " + _COMPACT + """,
+docs AS (
+  SELECT CAST(floor(lat * 16) AS BIGINT) AS cell_lat, CAST(floor(lng * 16) AS BIGINT) AS cell_lng,
+         created_at, prediction
+  FROM compact WHERE NOT (lat = 0 AND lng = 0)),
+marked AS (
+  SELECT *, CASE WHEN lag(created_at) OVER w IS NULL
+                   OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM docs WINDOW w AS (PARTITION BY cell_lat, cell_lng ORDER BY created_at)),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY cell_lat, cell_lng ORDER BY created_at
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked),
+class_counts AS (
+  SELECT cell_lat, cell_lng, run, prediction, count(*) AS k FROM runs GROUP BY ALL),
+top AS (
+  SELECT cell_lat, cell_lng, run, arg_min(prediction, (-k, prediction)) AS top_class,
+         count(*) AS n_classes FROM class_counts GROUP BY ALL)
+SELECT r.cell_lat, r.cell_lng, min(r.created_at) AS burst_start, max(r.created_at) AS burst_end,
+       count(*) AS n, any_value(t.n_classes) AS n_classes, any_value(t.top_class) AS top_class
+FROM runs r JOIN top t USING (cell_lat, cell_lng, run)
+GROUP BY r.cell_lat, r.cell_lng, r.run HAVING count(*) >= 3"""
+
 # Query name -> SQL, for the jobs of the same names.
 BY_QUERY = {
     "dedupe_alerts": DEDUPE_ALERTS,
@@ -343,4 +387,6 @@ BY_QUERY = {
     "cell_class_share": CELL_CLASS_SHARE,
     "hourly_class_profile": HOURLY_CLASS_PROFILE,
     "search_page_scan": SEARCH_PAGE_SCAN,
+    "page_overlap": PAGE_OVERLAP,
+    "incident_bursts": INCIDENT_BURSTS,
 }

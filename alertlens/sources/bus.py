@@ -29,8 +29,13 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) read the landing as split
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
