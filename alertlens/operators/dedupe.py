@@ -31,10 +31,11 @@ def earliest_per_id(decoded: DataFrame, keep: list[str] = KEPT) -> DataFrame:
 
 
 def dedupe_alerts(records: DataFrame, topic: str = ALERT_TOPIC,
-                  numeric_id: bool = False) -> DataFrame:
+                  numeric_id: bool = False, keep: list[str] = KEPT) -> DataFrame:
     """One decoded alert per id from raw bus records.
 
-    Columns: id, created_at, text, author, lang, first_seen, first_partition,
-    first_offset, copies.
+    Columns: id, the ``keep`` fields (created_at, text, author, lang by
+    default; fewer fields make the shuffle narrower), first_seen,
+    first_partition, first_offset, copies.
     """
-    return earliest_per_id(usable_alert_records(records, topic, numeric_id))
+    return earliest_per_id(usable_alert_records(records, topic, numeric_id), keep)

@@ -14,7 +14,7 @@ from alertlens.operators.cleaning import clean_alerts
 from alertlens.plans.training import cleaned_training_rows, usable_rows
 from alertlens.plans.wire import alerts
 from alertlens.session import shared_folder
-from alertlens.sources.tables import read_table
+from alertlens.sources.tables import read_table, spread
 
 _models: dict[tuple, PipelineModel] = {}
 _lock = threading.Lock()
@@ -124,7 +124,7 @@ BENCHMARK_LANGUAGES = ["de", "en", "es", "fr"]
 
 def model_quality_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The same five stages predicting a document's language on held-out documents."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     label = F.array_position(F.array(*[F.lit(x) for x in BENCHMARK_LANGUAGES]), F.col("lang")) - 1
     docs = (docs.filter(F.col("lang").isin(BENCHMARK_LANGUAGES) & F.col("text").isNotNull())
             .withColumn("label", label.cast("double")))
@@ -160,19 +160,17 @@ def model_load(spark: SparkSession, folder: str, model_path: str | None = None)
     """Score the usable rows with the in-memory model and with its saved and
     reloaded copy (loaded once for the query)."""
     model = incident_model(spark, folder)
-    path = M.save(model, model_path or shared_folder(spark, "models", "incident", fresh=True), True)
+    path = M.save(model, model_path or shared_folder(spark, "models", "incident", fresh=True))
     reloaded = M.load(path)
-    rows = usable_rows(spark, folder).withColumn("_row", F.monotonically_increasing_id())
-
-    def top(df: DataFrame, suffix: str) -> DataFrame:
-        return df.select("_row", "Columnid",
-                         F.col("prediction").cast("int").alias(f"prediction_{suffix}"),
-                         F.array_max("probability").alias(f"p_{suffix}"))
-
-    before = top(M.score(model, rows), "before")
-    after = top(M.score(reloaded, rows), "after").drop("Columnid")
-    return (before.join(after, "_row")
-            .select("Columnid", "prediction_before", "prediction_after", "p_before", "p_after"))
+    # score each row with both models in one lineage: no join, no row ids
+    before = M.score(model, usable_rows(spark, folder)).select(
+        "Columnid", "Tweet",
+        F.col("prediction").cast("int").alias("prediction_before"),
+        F.array_max("probability").alias("p_before"))
+    after = M.score(reloaded, before)
+    return after.select("Columnid", "prediction_before",
+                        F.col("prediction").cast("int").alias("prediction_after"),
+                        "p_before", F.array_max("probability").alias("p_after"))
 
 
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:

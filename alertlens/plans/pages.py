@@ -17,8 +17,11 @@ def search_page_scan(spark: SparkSession, folder: str) -> DataFrame:
     return unnest_pages(pages(spark, folder))
 
 
-def collect_search_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return page_records(pages(spark, folder))
+def collect_search_pages(spark: SparkSession, folder: str, servers: str | None = None,
+                         out_path: str | None = None) -> DataFrame:
+    """Publish every page element as an alert-topic record (Kafka or a folder)."""
+    from alertlens.plans.wire import publish_records
+    return publish_records(spark, page_records(pages(spark, folder)), "collected_pages", servers, out_path)
 
 
 def page_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,13 @@ from alertlens.operators.joins import bounded_broadcast
 from alertlens.operators.model import usable_training_rows
 from alertlens.plans.wire import alerts
 from alertlens.schemas import TRAINING_ROW
-from alertlens.sources.tables import read_table
+from alertlens.sources.tables import read_table, spread
 
 TRAINING_COLUMNS = [f.name for f in TRAINING_ROW.fields]
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labelled_alerts").select(*TRAINING_COLUMNS)
+    return spread(read_table(spark, folder, "labelled_alerts").select(*TRAINING_COLUMNS))
 
 
 def usable_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from alertlens.functions.payload import encode_json, is_utf8, utf8_bytes, utf8_t
 from alertlens.functions.time import parse_iso_utc, seconds_between
 from alertlens.operators.decode import alert_records, decode_records, quarantine
 from alertlens.operators.dedupe import dedupe_alerts as _dedupe
+from alertlens.session import shared_folder
+from alertlens.sinks.bus import write_folder, write_kafka
 from alertlens.sources.bus import ALERT_TOPIC, read_landed
 from alertlens.sources.tables import table_path
 
@@ -20,9 +22,12 @@ def wire(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, table_path(folder, "alert_wire"))
 
 
-def alerts(spark: SparkSession, folder: str, numeric_id: bool = False) -> DataFrame:
+def alerts(spark: SparkSession, folder: str, numeric_id: bool = False,
+           keep: list[str] | None = None) -> DataFrame:
     """One decoded alert per id (see ``operators.dedupe``)."""
-    return _dedupe(wire(spark, folder), numeric_id=numeric_id)
+    if keep is None:
+        return _dedupe(wire(spark, folder), numeric_id=numeric_id)
+    return _dedupe(wire(spark, folder), numeric_id=numeric_id, keep=keep)
 
 
 def timed_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +66,13 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "corrupt", "id", "created_at", "text", "author", "lang")
 
 
-def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert-topic records that cannot become an alert, with the reason."""
-    return quarantine(wire(spark, folder))
+def quarantine_bad_records(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Set aside alert-topic records that cannot become an alert, with the
+    reason, in their own folder (a fresh one under the shared root unless
+    given); the decoding jobs skip these records instead of failing."""
+    path = out_path or shared_folder(spark, "quarantine", "alert_wire", fresh=True)
+    quarantine(wire(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +121,19 @@ def json_encode(spark: SparkSession, folder: str) -> DataFrame:
         "id", encode_json("author", "created_at", "id", "lang", "text").alias("json"))
 
 
-def wire_publish(spark: SparkSession, folder: str) -> DataFrame:
+def publish_records(spark: SparkSession, records: DataFrame, name: str,
+                    servers: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Publish (key, value, topic) records to Kafka when ``servers`` is given,
+    else land them in a folder stand-in; returns what was published."""
+    if servers:
+        write_kafka(records.select("key", "value", "topic"), servers)
+        return records
+    path = out_path or shared_folder(spark, "bus", name, fresh=True)
+    write_folder(records, path, mode="errorifexists")
+    return spark.read.parquet(path)
+
+
+def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct alerts as bus records keyed by id for the cleaned topic."""
     return alerts(spark, folder).select(
         utf8_bytes(F.col("id")).alias("key"),
@@ -120,6 +141,12 @@ def wire_publish(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(CLEAN_TOPIC).alias("topic"))
 
 
+def wire_publish(spark: SparkSession, folder: str, servers: str | None = None,
+                 out_path: str | None = None) -> DataFrame:
+    """Publish the distinct alerts to the cleaned topic (or its folder stand-in)."""
+    return publish_records(spark, clean_records(spark, folder), CLEAN_TOPIC, servers, out_path)
+
+
 def line_count(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(spark, folder).select("id", tx.line_count(F.col("text")).alias("n_lines"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.schemas import BUS_RECORD
+from alertlens.sources.tables import spread
 
 ALERT_TOPIC = "incident_alerts"
 BUS_COLUMNS = [f.name for f in BUS_RECORD.fields]
@@ -27,17 +28,6 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(BUS_RECORD).parquet(path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer splits."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) read the landing as split
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def stream_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed bus folder, oldest files first."""
     reader = spark.readStream.schema(BUS_RECORD)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions, exact
+"""Jobs without expected-result SQL, checked against brute-force versions, exact
 round trips, stated laws and held-out accuracy on the small tables."""
 
 from __future__ import annotations
