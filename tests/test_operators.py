@@ -119,3 +119,19 @@ def test_tokenizer_and_stop_words(spark):
     assert got["Car  FIRE, on I-95"][0] == ["car", "", "fire,", "on", "i-95"]
     assert got[" a"][0] == ["", "a"]
     assert got["The  fire fire the, not"][1] == ["", "fire", "fire", "the,"]
+
+
+def test_enrichment_equals_diagonal_of_pairing(spark):
+    from alertlens.operators.geocode import with_default_coordinates
+    from alertlens.operators.cleaning import split_alerts
+    # made-up alerts and gazetteer rows
+    alerts = spark.createDataFrame([("1", "Harbor Street\nSmoke"), ("2", "Fire downtown"), ("3", "Pier 9\n\nx")],
+                                   "id string, text string")
+    gaz = spark.createDataFrame([("harbor street", 40.1, -73.9, "street", "A"), ("Pier 9", 40.2, -73.8, "landmark", "B")],
+                                GAZETTEER)
+    enriched = with_default_coordinates(geocode(split_alerts(alerts), gaz)).select("id", "text", "lat", "lng", "Tweet")
+    # the literal all-pairs form, kept only where an alert meets its own enrichment row
+    pairs = alerts.alias("a").crossJoin(enriched.alias("e")).filter(F.col("a.id") == F.col("e.id"))
+    diagonal = pairs.select("a.id", "a.text", "e.lat", "e.lng", "e.Tweet")
+    assert sorted(map(tuple, enriched.collect())) == sorted(map(tuple, diagonal.collect()))
+    assert enriched.count() == alerts.count()
