@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
-from alertlens.operators.joins import bounded_broadcast
+from alertlens.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def normalise_gazetteer(gazetteer: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def normalise_gazetteer(gazetteer: DataFrame) -> DataFrame:
 
 
 def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "location",
-            broadcast_max_rows: int | None = None) -> DataFrame:
+            broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Left-join each alert's place key to the unique gazetteer keys.
 
     Adds place_key, lat, lng (null on a miss), matched and ambiguous
@@ -51,7 +51,7 @@ def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "locati
             .select("place_key",
                     F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"),
                     F.col("ambiguous").alias("_g_ambiguous")))
-    keys = bounded_broadcast(keys) if broadcast_max_rows is None else bounded_broadcast(keys, broadcast_max_rows)
+    keys = bounded_broadcast(keys, broadcast_max_rows)
     df = alerts.withColumn("place_key", tx.place_key(F.col(location_col)))
     joined = df.join(keys, on="place_key", how="left")
     return (joined

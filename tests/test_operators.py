@@ -135,3 +135,24 @@ def test_enrichment_equals_diagonal_of_pairing(spark):
     diagonal = pairs.select("a.id", "a.text", "e.lat", "e.lng", "e.Tweet")
     assert sorted(map(tuple, enriched.collect())) == sorted(map(tuple, diagonal.collect()))
     assert enriched.count() == alerts.count()
+
+
+def test_geocode_without_broadcast_gives_same_rows(spark, data_root):
+    from alertlens.plans import geo
+    folder = f"{data_root}/odd"
+    from alertlens.operators.cleaning import split_alerts
+    from alertlens.plans.wire import alerts as decoded_alerts
+    split = split_alerts(decoded_alerts(spark, folder))
+    gaz = geo.gazetteer(spark, folder)
+    cols = ["id", "place_key", "lat", "lng", "matched", "ambiguous"]
+    broadcast = sorted(map(repr, geocode(split, gaz).select(*cols).collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = geocode(split, gaz, broadcast_max_rows=0).select(*cols)
+        shuffled = sorted(map(repr, shuffled_df.collect()))
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert broadcast == shuffled
