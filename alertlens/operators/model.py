@@ -57,14 +57,31 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*working)
 
 
-def save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Persist the fitted pipeline; an existing folder is replaced only when asked."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+# A saved pipeline is complete once its metadata folder is committed.
+_SAVED_MARKER = "metadata/_SUCCESS"
+
+
+def save(model: PipelineModel, root: str, overwrite: bool = False) -> str:
+    """Persist the fitted pipeline as a new version under ``root``.
+
+    When ``root`` already holds a saved model, saving again fails unless
+    ``overwrite`` is asked for; then the new version supersedes the old one
+    for ``load``. Nothing is deleted, so a failed save leaves the previous
+    model loadable. Returns the version folder.
+    """
+    from pyspark.sql import SparkSession
+    from alertlens.sinks import versioned
+    spark = SparkSession.getActiveSession()
+    if versioned.committed_versions(spark, root, _SAVED_MARKER) and not overwrite:
+        raise FileExistsError(f"a model is already saved under {root}; pass overwrite=True to replace it")
+    path = versioned.new_version_path(root)
+    model.write().save(path)
     return path
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(root: str) -> PipelineModel:
+    """Load the newest saved version under ``root`` (or a version folder itself)."""
+    from pyspark.sql import SparkSession
+    from alertlens.sinks import versioned
+    path = versioned.current_version(SparkSession.getActiveSession(), root, _SAVED_MARKER)
+    return PipelineModel.load(path or root)

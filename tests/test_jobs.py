@@ -126,3 +126,21 @@ def test_documents_index_and_bulk_lines(spark, small):
     for r in actions:
         a, s = json.loads(r.action), json.loads(r.source)
         assert a["index"]["_id"] == str(r.id) and s["id"] == r.id and len(s["geo"]) == 2
+
+
+def test_model_save_refuses_then_versions_on_overwrite(spark, small):
+    import tempfile
+    from alertlens.operators import model as M
+    fitted = model.incident_model(spark, small)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    first = M.save(fitted, root)
+    with pytest.raises(FileExistsError):
+        M.save(fitted, root)
+    second = M.save(fitted, root, overwrite=True)
+    assert second != first and second > first
+    import os
+    assert os.path.exists(first) and os.path.exists(second)
+    loaded = M.load(root)
+    assert loaded.stages[-1].uid == fitted.stages[-1].uid
+    saved = model.model_save(spark, small).collect()
+    assert len(saved) == 5

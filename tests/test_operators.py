@@ -29,6 +29,7 @@ def _alert(i, text="Harbor Street\nSmoke", **extra):
 
 
 def test_quarantine_reasons(spark):
+    # made-up records, deliberately broken for the test
     rows = [
         _record(None, offset=1),
         _record(b"", offset=2),
