@@ -74,7 +74,7 @@ def author_filter(alerts: DataFrame, watchlist: DataFrame, author_col: str = "au
     """Keep alerts whose author, folded, is a watched account (semi join;
     the watchlist is a small, size-checked broadcast)."""
     from alertlens.operators.joins import bounded_broadcast
-    watched = bounded_broadcast(watched_accounts(watchlist))
+    watched = bounded_broadcast(watched_accounts(watchlist), bound_by=watchlist)
     keyed = alerts.withColumn("_account_key", account_key(F.col(author_col)))
     return (keyed.join(watched, keyed["_account_key"] == watched["account_key"], "left_semi")
             .drop("_account_key"))

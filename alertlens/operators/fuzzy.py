@@ -74,7 +74,8 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     misses = located.filter(~F.col("matched") & ~F.col("ambiguous") & (F.col("place_key") != ""))
     keys = misses.select("place_key").distinct().withColumn("canon", canonical_key(F.col("place_key")))
 
-    by_canon = (keys.join(bounded_broadcast(canon_names), keys["canon"] == canon_names["g_canon"], "left")
+    canon_side = bounded_broadcast(canon_names, bound_by=gazetteer)
+    by_canon = (keys.join(canon_side, keys["canon"] == canon_side["g_canon"], "left")
                 .select("place_key", "canon", "c_key", "c_lat", "c_lng"))
     rest = by_canon.filter(F.col("c_key").isNull()).select("place_key", "canon")
     blocks = rest.select("place_key", "canon", F.explode(_blocking_keys(F.col("canon"))).alias("block"))

@@ -51,7 +51,8 @@ def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "locati
             .select("place_key",
                     F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"),
                     F.col("ambiguous").alias("_g_ambiguous")))
-    keys = bounded_broadcast(keys, broadcast_max_rows)
+    # unique keys are never more than the gazetteer's rows, a scan-only count
+    keys = bounded_broadcast(keys, broadcast_max_rows, bound_by=gazetteer)
     df = alerts.withColumn("place_key", tx.place_key(F.col(location_col)))
     joined = df.join(keys, on="place_key", how="left")
     return (joined

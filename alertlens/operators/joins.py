@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs on the (static) lookup side only. Beyond the bound the
+    The count runs on the (static) lookup side only, or on ``bound_by`` when
+    given: a cheaper input with at least as many rows as ``side`` (for
+    example the raw table that ``side`` aggregates). Beyond the bound the
     side is returned unmarked and the optimizer plans a shuffle join, with
     adaptive execution splitting skewed partitions.
     """
-    n = side.count()
+    n = (bound_by if bound_by is not None else side).count()
     return F.broadcast(side) if n <= max_rows else side

@@ -11,7 +11,6 @@ from alertlens.functions.labels import class_name, typed_class_name
 from alertlens.operators.cleaning import split_alerts
 from alertlens.operators.features import (document_frequency, hashed, sparse_entries, terms,
                                           token_rows, tokenizer)
-from alertlens.operators.joins import bounded_broadcast
 from alertlens.operators.model import usable_training_rows
 from alertlens.plans.wire import alerts
 from alertlens.schemas import TRAINING_ROW
@@ -91,11 +90,12 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert body term counts weighted by the training set's IDF (the IDF
-    table has at most 65,536 rows, so it is a bounded broadcast)."""
-    bodies = split_alerts(alerts(spark, folder)).select("id", "Tweet")
+    """Alert body term counts weighted by the training set's IDF. The IDF
+    table has one row per hashed bucket, at most 65,536 by construction, so
+    it is broadcast without a count."""
+    bodies = split_alerts(alerts(spark, folder, keep=["text"])).select("id", "Tweet")
     entries = sparse_entries(hashed(bodies, "Tweet"), "tf", ["id"], "bucket", "tf")
-    weights = bounded_broadcast(idf_weights(spark, folder).select("bucket", "idf"))
+    weights = F.broadcast(idf_weights(spark, folder).select("bucket", "idf"))
     return (entries.join(weights, "bucket")
             .select("id", "bucket", (F.col("tf") * F.col("idf")).alias("weight"))
             .filter(F.col("weight") != 0.0))

@@ -88,3 +88,21 @@ def test_tokenize_matches_brute_force(spark, data_root):
         want = java_split_tokens(r.Tweet)
         have = [got.get(r.Columnid, {})[i] for i in range(len(got.get(r.Columnid, {})))]
         assert have == want, r.Columnid
+
+
+def test_tf_idf_matches_brute_force(spark, data_root):
+    from alertlens.operators.filters import english_stop_words
+    from alertlens.plans import wire
+    folder = f"{data_root}/sf0.001"
+    idf = {r.bucket: r.idf for r in training.idf_weights(spark, folder).collect()}
+    stop = set(english_stop_words())
+    want = {}
+    for r in wire.split_place_body(spark, folder).collect():
+        counts = Counter(bucket(t) for t in java_split_tokens(r.Tweet) if t not in stop)
+        for b, n in counts.items():
+            w = n * idf.get(b, 0.0)
+            if w != 0.0:
+                want[(r.id, b)] = w
+    got = {(r.id, r.bucket): r.weight for r in training.tf_idf(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in got)
