@@ -12,7 +12,8 @@ from alertlens.sources.bus import ALERT_TOPIC
 DIGITS = "^[0-9]+$"
 
 
-def _reason(value: Column, text: Column, utf8: Column, parsed: Column) -> Column:
+def _reason(value: Column, utf8: Column, parsed: Column) -> Column:
+    """The first reason a record cannot become an alert with a numeric id."""
     return (F.when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
             .when(~utf8, "not_utf8")
@@ -46,7 +47,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     df = df.withColumn("corrupt", corrupt)
     fields = {name: F.when(~F.col("corrupt"), alert[name]) for name in ALERT_FIELDS}
     df = df.withColumns(fields).withColumns({
-        "reason": _reason(value, F.col("value_text"), F.col("valid_utf8"), alert),
+        "reason": _reason(value, F.col("valid_utf8"), alert),
         "usable": F.col("id").isNotNull() & F.col("text").isNotNull(),
     })
     return df.drop("_alert")

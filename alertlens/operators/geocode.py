@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
+from alertlens.operators.cleaning import split_alerts
 from alertlens.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
@@ -71,3 +72,9 @@ def with_default_coordinates(located: DataFrame) -> DataFrame:
         "lat": F.coalesce(F.col("lat"), F.lit(0.0)),
         "lng": F.coalesce(F.col("lng"), F.lit(0.0)),
     })
+
+
+def locate(decoded_alerts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Split decoded alerts into place and body, geocode the place and default
+    the coordinates of unlocated alerts."""
+    return with_default_coordinates(geocode(split_alerts(decoded_alerts), gazetteer))

@@ -21,6 +21,11 @@ from alertlens.operators.features import hashing_tf, stop_words_remover, tokeniz
 
 PROBABILITY_COLUMNS = ["p_fires", "p_robbery", "p_accident", "p_crime"]
 
+# Columns of a scored alert: the alert, its split and location, the class
+# probabilities and the predicted class index.
+SCORED_COLUMNS = ["id", "created_at", "text", "location", "Tweet", "lat", "lng", "geocoded",
+                  *PROBABILITY_COLUMNS, "prediction"]
+
 
 def incident_pipeline(text_col: str = "Tweet", label_col: str = "label",
                       max_iter: int = 10) -> Pipeline:

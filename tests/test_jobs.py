@@ -115,7 +115,8 @@ def test_documents_index_and_bulk_lines(spark, small):
     docs = index.index_document(spark, small)
     assert docs.count() == docs.select("id").distinct().count()
     cells = index.incident_map_cells(spark, small)
-    located = (index.locate(wire.alerts(spark, small, numeric_id=True), geo.gazetteer(spark, small))
+    from alertlens.operators.geocode import locate
+    located = (locate(wire.alerts(spark, small, numeric_id=True), geo.gazetteer(spark, small))
                .filter(F.col("geocoded") & (F.trim(F.regexp_replace("Tweet", r"\s+", " ")) != "")))
     assert cells.agg(F.sum("n")).first()[0] == located.count()
     merged = index.index_upsert(spark, small)
