@@ -346,6 +346,63 @@ SELECT r.cell_lat, r.cell_lng, min(r.created_at) AS burst_start, max(r.created_a
 FROM runs r JOIN top t USING (cell_lat, cell_lng, run)
 GROUP BY r.cell_lat, r.cell_lng, r.run HAVING count(*) >= 3"""
 
+# The 181 standard English stop words of Spark ML's StopWordsRemover, in its order.
+ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers
+herself it its itself they them their theirs themselves what which who whom this that these those am is
+are was were be been being have has had having do does did doing a an the and but if or because as until
+while of at by for with about against between into through during before after above below to from up
+down in out on off over under again further then once here there when where why how all any both each few
+more most other some such no nor not only own same so than too very s t can will just don should now i'll
+you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're
+they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't
+won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's
+there's what's when's where's who's why's would
+""".split()
+
+_SW = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
+def _java_tokens(t: str) -> str:
+    """Lower-cased text split at each white-space character, trailing empty
+    tokens dropped, an empty text giving one empty token (the ML tokenizer)."""
+    parts = f"regexp_split_to_array(lower({t}), '{_WS}')"
+    keep = (f"len({parts}) - coalesce(list_position(list_reverse(list_transform({parts}, lambda x: x <> '')), true), "
+            f"len({parts}) + 1) + 1")
+    return f"CASE WHEN {t} = '' THEN [''] ELSE list_slice({parts}, 1, {keep}) END"
+
+
+_PER_COLUMNID = """
+per_id AS (SELECT Columnid, any_value(Tweet) AS Tweet FROM labelled_alerts WHERE Tweet IS NOT NULL GROUP BY Columnid)"""
+
+TOKENIZE = "WITH " + _PER_COLUMNID + f""",
+toks AS (SELECT Columnid, {_java_tokens('Tweet')} AS t FROM per_id)
+SELECT Columnid, CAST(unnest(range(len(t))) AS INTEGER) AS position, unnest(t) AS token FROM toks"""
+
+REMOVE_STOP_WORDS = "WITH " + _PER_COLUMNID + f""",
+toks AS (SELECT Columnid, list_filter({_java_tokens('Tweet')}, lambda x: NOT list_contains({_SW}, x)) AS t FROM per_id)
+SELECT Columnid, CAST(unnest(range(len(t))) AS INTEGER) AS position, unnest(t) AS token FROM toks"""
+
+CLASS_TOP_TERMS = f"""
+WITH u AS (SELECT sentiment, {_java_tokens('Tweet')} AS t FROM labelled_alerts
+           WHERE Tweet IS NOT NULL AND sentiment BETWEEN 0 AND 3),
+terms AS (SELECT sentiment, unnest(t) AS term FROM u),
+counts AS (SELECT sentiment, term, count(*) AS n FROM terms
+           WHERE term <> '' AND NOT list_contains({_SW}, term) GROUP BY sentiment, term),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, term) AS rk FROM counts)
+SELECT sentiment, CAST(rk AS INTEGER) AS rank, term, n FROM ranked WHERE rk <= 10"""
+
+ENGLISH_ONLY = "WITH " + _ALERTS + f""",
+tok AS (SELECT id, lang, list_filter(regexp_split_to_array(lower(text), '{_WS}+'), lambda x: x <> '') AS t FROM alerts),
+scored AS (
+  SELECT id, lang, t,
+         CASE WHEN lang IS NULL OR lang = 'und' THEN
+              CASE WHEN len(t) > 0 THEN len(list_filter(t, lambda x: list_contains({_SW}, x))) / len(t)::DOUBLE END
+         END AS english_share
+  FROM tok)
+SELECT id, lang, english_share FROM scored
+WHERE CASE WHEN lang IS NOT NULL AND lang <> 'und' THEN lang = 'en' ELSE coalesce(english_share >= 0.1, false) END"""
+
 # Query name -> SQL, for the jobs of the same names.
 BY_QUERY = {
     "dedupe_alerts": DEDUPE_ALERTS,
@@ -388,5 +445,9 @@ BY_QUERY = {
     "hourly_class_profile": HOURLY_CLASS_PROFILE,
     "search_page_scan": SEARCH_PAGE_SCAN,
     "page_overlap": PAGE_OVERLAP,
+    "tokenize": TOKENIZE,
+    "remove_stop_words": REMOVE_STOP_WORDS,
+    "class_top_terms": CLASS_TOP_TERMS,
+    "english_only": ENGLISH_ONLY,
     "incident_bursts": INCIDENT_BURSTS,
 }

@@ -157,3 +157,9 @@ def test_geocode_without_broadcast_gives_same_rows(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" not in plan
     assert broadcast == shuffled
+
+
+def test_sql_stop_words_are_sparks(spark):
+    from alertlens.operators.filters import english_stop_words
+    from alertlens.plans.expected_sql import ENGLISH_STOP_WORDS
+    assert ENGLISH_STOP_WORDS == english_stop_words()
