@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
@@ -32,8 +32,9 @@ def _english_stop_words() -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-def english_stop_words(spark: SparkSession | None = None) -> list[str]:
-    """The 181 standard English stop words of Spark ML's StopWordsRemover."""
+def english_stop_words() -> list[str]:
+    """The 181 standard English stop words of Spark ML's StopWordsRemover
+    (read from Spark, which needs an active session)."""
     return list(_english_stop_words())
 
 
