@@ -145,3 +145,60 @@ def test_model_save_refuses_then_versions_on_overwrite(spark, small):
     assert loaded.stages[-1].uid == fitted.stages[-1].uid
     saved = model.model_save(spark, small).collect()
     assert len(saved) == 5
+
+
+def test_payload_text_matches_python_utf8_decoding(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = {(r.topic, r.partition, r.offset, r.value_text, r.valid_utf8)
+           for r in wire.payload_to_string(spark, folder).collect()}
+    raw = wire.wire(spark, folder).select("topic", "partition", "offset", "value").collect()
+    want = set()
+    for r in raw:
+        if r.value is None:
+            want.add((r.topic, r.partition, r.offset, None, True))
+            continue
+        b = bytes(r.value)
+        try:
+            b.decode("utf-8")
+            ok = True
+        except UnicodeDecodeError:
+            ok = False
+        want.add((r.topic, r.partition, r.offset, b.decode("utf-8", errors="replace"), ok))
+    assert got == want
+
+
+def _python_reason(value):
+    import json as _json
+    if value is None:
+        return "null_value"
+    b = bytes(value)
+    if not b:
+        return "empty_value"
+    try:
+        text = b.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    try:
+        obj = _json.loads(text)
+    except ValueError:
+        return "not_json_object"
+    if not isinstance(obj, dict):
+        return "not_json_object"
+    if obj.get("id") is None:
+        return "missing_id"
+    if obj.get("text") is None:
+        return "missing_text"
+    digits = str(obj["id"])
+    if not digits.isascii() or not digits.isdigit() or int(digits) > 2**63 - 1:
+        return "bad_id"
+    return None
+
+
+def test_quarantine_reasons_match_python(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = {(r.partition, r.offset, r.reason) for r in wire.quarantine_bad_records(spark, folder).collect()}
+    raw = (wire.wire(spark, folder).filter("topic = 'incident_alerts'")
+           .select("partition", "offset", "value").collect())
+    want = {(r.partition, r.offset, _python_reason(r.value)) for r in raw}
+    want = {w for w in want if w[2] is not None}
+    assert got == want
