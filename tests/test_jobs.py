@@ -202,3 +202,18 @@ def test_quarantine_reasons_match_python(spark, data_root):
     want = {(r.partition, r.offset, _python_reason(r.value)) for r in raw}
     want = {w for w in want if w[2] is not None}
     assert got == want
+
+
+def test_json_encode_and_publish_round_trip(spark, data_root):
+    folder = f"{data_root}/odd"
+    alerts = {r.id: r for r in wire.dedupe_alerts(spark, folder).collect()}
+    fields = ["author", "created_at", "id", "lang", "text"]
+    for r in wire.json_encode(spark, folder).collect():
+        a = alerts[r.id]
+        want = {f: getattr(a, f) for f in fields if getattr(a, f) is not None}
+        assert json.loads(r.json) == want
+        assert list(json.loads(r.json)) == sorted(want)
+    for r in wire.wire_publish(spark, folder).collect():
+        a = alerts[bytes(r.key).decode("utf-8")]
+        want = {f: getattr(a, f) for f in ["created_at", "id", "text"] if getattr(a, f) is not None}
+        assert json.loads(bytes(r.value).decode("utf-8")) == want and r.topic == "incident_alerts_clean"
