@@ -217,3 +217,16 @@ def test_json_encode_and_publish_round_trip(spark, data_root):
         a = alerts[bytes(r.key).decode("utf-8")]
         want = {f: getattr(a, f) for f in ["created_at", "id", "text"] if getattr(a, f) is not None}
         assert json.loads(bytes(r.value).decode("utf-8")) == want and r.topic == "incident_alerts_clean"
+
+
+def test_collected_pages_round_trip(spark, data_root):
+    folder = f"{data_root}/odd"
+    items = {(r.poll_id, r.position): r for r in pages.search_page_scan(spark, folder).collect()}
+    records = pages.collect_search_pages(spark, folder).collect()
+    assert len(records) == len(items)
+    for r in records:
+        item = items[(r.poll_id, r.position)]
+        want = {f: getattr(item, f) for f in ["author", "created_at", "id", "lang", "text"]
+                if getattr(item, f) is not None}
+        assert json.loads(bytes(r.value).decode("utf-8")) == want
+        assert (None if r.key is None else bytes(r.key).decode("utf-8")) == item.id
