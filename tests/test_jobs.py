@@ -4,6 +4,7 @@ round trips, stated laws and held-out accuracy on the small tables."""
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -230,3 +231,16 @@ def test_collected_pages_round_trip(spark, data_root):
                 if getattr(item, f) is not None}
         assert json.loads(bytes(r.value).decode("utf-8")) == want
         assert (None if r.key is None else bytes(r.key).decode("utf-8")) == item.id
+
+
+def test_class_metrics_agree_with_confusion_matrix(spark, small):
+    cm = {(r.label, r.prediction): r.n for r in model.confusion_matrix(spark, small).collect()}
+    for r in model.class_metrics(spark, small).collect():
+        tp = cm[(r.label, r.label)]
+        support = sum(n for (lab, _), n in cm.items() if lab == r.label)
+        predicted = sum(n for (_, p), n in cm.items() if p == r.label)
+        assert (r.tp, r.support) == (tp, support)
+        assert math.isclose(r.precision, tp / predicted if predicted else 0.0)
+        assert math.isclose(r.recall, tp / support if support else 0.0)
+        p, q = r.precision, r.recall
+        assert math.isclose(r.f1, 2 * p * q / (p + q) if p + q else 0.0)
