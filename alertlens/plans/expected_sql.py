@@ -403,6 +403,81 @@ scored AS (
 SELECT id, lang, english_share FROM scored
 WHERE CASE WHEN lang IS NOT NULL AND lang <> 'und' THEN lang = 'en' ELSE coalesce(english_share >= 0.1, false) END"""
 
+# MurmurHash3 (x86, 32-bit, seed 42) of a token's UTF-8 bytes, as the hashing
+# stage uses it, spelled in SQL over unsigned 64-bit arithmetic modulo 2^32.
+_M32 = "4294967296"
+
+
+def _mul(a: str, c: int) -> str:
+    return f"(({a}) * {c}::UBIGINT) % {_M32}"
+
+
+def _rotl(a: str, r: int) -> str:
+    return f"(((({a}) << {r}) % {_M32}) | (({a}) >> {32 - r}))"
+
+
+def _mix_k(k: str) -> str:
+    return _mul(_rotl(_mul(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+def _mix_h(h: str, k: str) -> str:
+    return f"(({_rotl(f'xor({h}, {k})', 13)} * 5 + {0xE6546B64}) % {_M32})"
+
+
+def _fmix(h: str) -> str:
+    h1 = f"xor({h}, ({h}) >> 16)"
+    h2 = _mul(h1, 0x85EBCA6B)
+    h3 = f"xor({h2}, ({h2}) >> 13)"
+    h4 = _mul(h3, 0xC2B2AE35)
+    return f"xor({h4}, ({h4}) >> 16)"
+
+
+def _bucket(b: str, n: str, buckets: int = 65536) -> str:
+    """Bucket of a token given ``b``, its UTF-8 bytes as a list, and ``n``, their count."""
+    blocks = (f"list_transform(range({n} // 4), lambda j: "
+              f"{b}[4 * j + 1] | ({b}[4 * j + 2] << 8) | ({b}[4 * j + 3] << 16) | ({b}[4 * j + 4] << 24))")
+    body = f"list_reduce({blocks}, lambda acc, k: {_mix_h('acc', _mix_k('k'))}, 42::UBIGINT)"
+    tail = (f"list_reduce(list_transform(range({n} % 4), lambda q: {b}[({n} // 4) * 4 + q + 1] << (8 * q)), "
+            f"lambda a, x: a | x, 0::UBIGINT)")
+    h = f"xor(CASE WHEN {n} % 4 > 0 THEN xor({body}, {_mix_k(tail)}) ELSE {body} END, {n}::UBIGINT)"
+    signed = f"(CAST({_fmix(h)} AS BIGINT) - CASE WHEN {_fmix(h)} >= 2147483648 THEN 4294967296 ELSE 0 END)"
+    return f"CAST(((({signed}) % {buckets}) + {buckets}) % {buckets} AS INTEGER)"
+
+
+def _token_bytes(t: str) -> str:
+    return (f"list_transform(range(octet_length(encode({t}))), "
+            f"lambda i: ('0x' || substr(hex(encode({t})), 2 * i + 1, 2))::UBIGINT)")
+
+
+_FILTERED = "list_filter({toks}, lambda x: NOT list_contains(" + _SW + ", x))"
+
+HASHING_TF = "WITH " + _PER_COLUMNID + f""",
+toks AS (SELECT Columnid, unnest({_FILTERED.format(toks=_java_tokens('Tweet'))}) AS token FROM per_id),
+coded AS (SELECT Columnid, {_token_bytes('token')} AS b, octet_length(encode(token)) AS n FROM toks),
+hashed AS (SELECT Columnid, {_bucket('b', 'n')} AS bucket FROM coded)
+SELECT Columnid, bucket, CAST(count(*) AS DOUBLE) AS tf FROM hashed GROUP BY Columnid, bucket"""
+
+_IDF = f"""
+usable AS (SELECT row_number() OVER () AS doc, Tweet FROM labelled_alerts
+           WHERE Tweet IS NOT NULL AND sentiment BETWEEN 0 AND 3),
+utoks AS (SELECT doc, unnest({_FILTERED.format(toks=_java_tokens('Tweet'))}) AS token FROM usable),
+ucoded AS (SELECT doc, {_token_bytes('token')} AS b, octet_length(encode(token)) AS n FROM utoks),
+uhashed AS (SELECT DISTINCT doc, {_bucket('b', 'n')} AS bucket FROM ucoded),
+idf AS (SELECT bucket, count(*) AS df,
+               ln(((SELECT count(*) FROM usable) + 1.0) / (count(*) + 1.0)) AS idf
+        FROM uhashed GROUP BY bucket)"""
+
+IDF_WEIGHTS = "WITH " + _IDF + """
+SELECT bucket, df, idf FROM idf"""
+
+TF_IDF = "WITH " + _ALERTS + "," + _IDF + f""",
+bodies AS (SELECT id, {_body('text')} AS Tweet FROM alerts WHERE text IS NOT NULL),
+atoks AS (SELECT id, unnest({_FILTERED.format(toks=_java_tokens('Tweet'))}) AS token FROM bodies),
+acoded AS (SELECT id, {_token_bytes('token')} AS b, octet_length(encode(token)) AS n FROM atoks),
+ahashed AS (SELECT id, {_bucket('b', 'n')} AS bucket FROM acoded),
+tf AS (SELECT id, bucket, count(*) AS tf FROM ahashed GROUP BY id, bucket)
+SELECT tf.id, tf.bucket, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (bucket) WHERE tf.tf * idf.idf <> 0"""
+
 # Query name -> SQL, for the jobs of the same names.
 BY_QUERY = {
     "dedupe_alerts": DEDUPE_ALERTS,
@@ -449,5 +524,8 @@ BY_QUERY = {
     "remove_stop_words": REMOVE_STOP_WORDS,
     "class_top_terms": CLASS_TOP_TERMS,
     "english_only": ENGLISH_ONLY,
+    "hashing_tf": HASHING_TF,
+    "idf_weights": IDF_WEIGHTS,
+    "tf_idf": TF_IDF,
     "incident_bursts": INCIDENT_BURSTS,
 }
