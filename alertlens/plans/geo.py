@@ -15,6 +15,7 @@ from alertlens.sources.tables import read_table
 
 
 def gazetteer(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed gazetteer table."""
     return read_table(spark, folder, "gazetteer")
 
 
@@ -24,18 +25,22 @@ def located_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gazetteer_normalise(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique gazetteer keys with row and coordinate counts; ambiguous names flagged."""
     return normalise_gazetteer(gazetteer(spark, folder))
 
 
 def geocode_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert's place line and key with the gazetteer match, misses kept."""
     return located_alerts(spark, folder).select("id", "location", "place_key", "lat", "lng", "matched")
 
 
 def coordinate_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert's coordinates, (0, 0) and geocoded false when not located."""
     return with_default_coordinates(located_alerts(spark, folder)).select("id", "lat", "lng", "geocoded")
 
 
 def geo_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert's map point [lng, lat] as 32-bit floats."""
     df = with_default_coordinates(located_alerts(spark, folder))
     return df.select("id", _geo_point(F.col("lat"), F.col("lng")).alias("geo"))
 
@@ -63,6 +68,7 @@ def top_places(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def geocode_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts, alerts with a place line, matches, ambiguous places and the match rate."""
     df = located_alerts(spark, folder)
     has_place = F.col("place_key") != ""
     agg = df.agg(

@@ -46,6 +46,7 @@ def _holdout_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 
 def holdout_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The classifier fitted on the cleaned rows kept for training."""
     return _memo((id(spark), folder, "holdout"),
                  lambda: M.fit(_holdout_split(spark, folder)[0], "body"))
 
@@ -76,11 +77,13 @@ def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions of the held-out model on the held-out rows."""
     _, test = _holdout_split(spark, folder)
     return _predictions(holdout_model(spark, folder), test, ["Columnid"])
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and test row counts and accuracy on the held-out rows."""
     train, _ = _holdout_split(spark, folder)
     n_train = train.count()
     return (_accuracy(holdout_predictions(spark, folder))

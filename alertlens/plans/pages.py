@@ -10,10 +10,12 @@ from alertlens.sources.tables import table_path
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed search pages."""
     return read_pages(spark, table_path(folder, "search_pages"))
 
 
 def search_page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per message of every landed search page."""
     return unnest_pages(pages(spark, folder))
 
 
@@ -25,4 +27,5 @@ def collect_search_pages(spark: SparkSession, folder: str, servers: str | None =
 
 
 def page_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: messages, messages new to the query, and a possible gap."""
     return poll_overlap(pages(spark, folder))

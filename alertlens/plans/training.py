@@ -20,6 +20,7 @@ TRAINING_COLUMNS = [f.name for f in TRAINING_ROW.fields]
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled training table, columns in export order."""
     return spread(read_table(spark, folder, "labelled_alerts").select(*TRAINING_COLUMNS))
 
 
@@ -41,6 +42,7 @@ def _per_columnid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each labelled row's class name from its label."""
     return labelled(spark, folder).select("Columnid", "sentiment",
                                           class_name(F.col("sentiment")).alias("class_name"))
 
@@ -63,19 +65,23 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable, deduplicated, cleaned training rows."""
     return cleaned_training_rows(spark, folder).select("Columnid", "body", "sentiment")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's tokens of each labelled body, by position."""
     df = tokenizer("Tweet").transform(_per_columnid(spark, folder))
     return token_rows(df, "Columnid", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens left after removing English stop words, renumbered."""
     return token_rows(terms(_per_columnid(spark, folder), "Tweet"), "Columnid", "filtered_words")
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Term counts of each labelled body in the 65,536 hashed buckets."""
     df = hashed(_per_columnid(spark, folder), "Tweet")
     return sparse_entries(df, "tf", ["Columnid"], "bucket", "tf")
 

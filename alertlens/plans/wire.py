@@ -19,6 +19,7 @@ CLEAN_TOPIC = "incident_alerts_clean"
 
 
 def wire(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed bus records."""
     return read_landed(spark, table_path(folder, "alert_wire"))
 
 
@@ -148,16 +149,19 @@ def wire_publish(spark: SparkSession, folder: str, servers: str | None = None,
 
 
 def line_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty lines of each alert's text."""
     return alerts(spark, folder).select("id", tx.line_count(F.col("text")).alias("n_lines"))
 
 
 def split_place_body(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert's raw place line and body line."""
     t = F.col("text")
     return (alerts(spark, folder).filter(t.isNotNull())
             .select("id", tx.place_line(t).alias("location"), tx.body_line(t).alias("Tweet")))
 
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert's creation time parsed as UTC (null when unreadable)."""
     return alerts(spark, folder).select(
         "id", "created_at", parse_iso_utc(F.col("created_at")).alias("created_at_ts"))
 
