@@ -141,7 +141,8 @@ def _links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> Da
     rows = members.unionByName(centres.select("centre", numbers, F.col("centre").alias("doc_id")))
 
     needed = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(
+    # Merged at every size: the ids needed grow with the documents, so their broadcast wouldn't last.
+    sets = stored(texts.join(needed.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _sets(shingle), "doc_id long, shingles binary"), "shingles")
 
     def compared(rows: DataFrame, *keys: str) -> DataFrame:
