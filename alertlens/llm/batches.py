@@ -26,7 +26,7 @@ def bucket_count(texts: DataFrame, column: str = "text") -> int:
     text, and no fewer than keep all shuffle partitions busy."""
     size = texts.select(F.sum(F.octet_length(column))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, size // BUCKET_BYTES)
+    return max(partitions, size // BUCKET_BYTES)
 
 
 def packed(rows: pa.RecordBatch | pa.Table) -> bytes:

@@ -67,11 +67,12 @@ def _merged(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.Re
         return
     value, doc, version, place = (np.concatenate(x) for x in zip(*parts))
     order = _distinct(value, doc, version, place)
-    value, doc, version, place = value[order], doc[order], version[order], place[order]
-    first = np.ones(len(value), dtype=bool)
-    first[1:] = value[1:] != value[:-1]
-    several = np.zeros(len(value), dtype=bool)
-    several[:-1] = first[:-1] & ~first[1:]
+    same = value[order][1:] == value[order][:-1]
+    first, several = np.ones(len(value), dtype=bool), np.zeros(len(value), dtype=bool)
+    first[order[1:]] = ~same
+    several[order[:-1]] = same & first[order[:-1]]
+    order = np.sort(order)  # by document again, which compresses better than by hash
+    value, doc, version, place, first, several = (x[order] for x in (value, doc, version, place, first, several))
     spread = np.where(first, value, w.mix(doc.astype(np.uint64) + place.astype(np.uint64)))
     rows = pa.table({"value": pa.array(value, mask=~first), "doc": doc, "version": version,
                      "place": place.astype(np.int32), "several": several})
@@ -126,7 +127,7 @@ def _repeats(buckets: int, keep_first: bool):
             chosen = order[later]
         else:
             chosen = order[later | np.append(same, False) | several[order]] if len(order) else order
-        rows = pa.concat_tables([own.take(pa.array(chosen)), rows.filter(pa.array(settled))]) \
+        rows = pa.concat_tables([own.take(pa.array(np.sort(chosen))), rows.filter(pa.array(settled))]) \
             .select(["doc", "version", "place"])
         out = list(dealt(rows, _bucket_of(rows.column("doc").to_numpy(), buckets)))
         return pa.Table.from_batches(out, pa.schema([("bucket", pa.int32()), ("batch", pa.binary())]))
