@@ -37,7 +37,7 @@ from alertlens.llm.batches import BUCKETED, bucket_count, dealt, unpacked
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 
 #: Hashes that a task merges before it sends them.
-MERGED = 2_000_000
+MERGED = 1_000_000
 
 
 def _cover(window: int) -> tuple[int, np.ndarray]:

@@ -17,7 +17,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for words of printable ASCII and Latin-1 letters, which are in normal form.
 _SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _SIMPLE_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
-REMEMBERED = 300_000
+#: Words and pieces that a worker remembers; it keeps them between tasks.
+REMEMBERED = 100_000
 
 
 def vocabulary_file(path: str | None = None) -> str:

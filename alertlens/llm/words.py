@@ -51,6 +51,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(total, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 def split(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False) -> Words:
