@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from alertlens.schemas import ALERT_JSON, CORRUPT_COLUMN
 
@@ -22,11 +23,14 @@ def parse_alert_json(text: Column) -> Column:
     """Parse a JSON object into the alert struct.
 
     Members of other names are ignored, missing ones are null, and numbers
-    given for a string member keep their digits. A value that is not one JSON
-    object sets the corrupt-record field, or gives a null struct when blank.
+    given for a string member keep their digits. A value that is not exactly one
+    JSON object gives null: it is read as the only element of an array, since the
+    parser would otherwise ignore what follows the object.
     """
-    return F.from_json(text, ALERT_JSON,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ALERT_JSON),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                          "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.when(text.rlike(r"}\s*\z") & (F.size(parsed) == 1), F.get(parsed, 0))
 
 
 def encode_json(*cols: str) -> Column:

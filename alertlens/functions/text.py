@@ -21,7 +21,7 @@ HTML_TAG = "</?[A-Za-z!][^>]*>"
 HTML_ENTITY = "&#?\\w+;"
 MENTION_OR_HASHTAG = "(^|" + WHITE_SPACE + ")[@#]\\w+"
 RETWEET = "^RT @\\w"
-HANDLE_ONLY = "^" + WHITE_SPACE + "*(@\\w+" + WHITE_SPACE + "*)+$"
+HANDLE = "@\\w+"
 
 
 def lines(text: Column) -> Column:
@@ -90,7 +90,10 @@ def has_mention_or_hashtag(text: Column) -> Column:
 
 
 def is_handle_only(text: Column) -> Column:
-    return F.coalesce(text.rlike(HANDLE_ONLY), F.lit(False))
+    """Only handles and white space, and at least one handle. Handles are removed
+    one by one: a single pattern for the whole text would recurse once for each."""
+    rest = F.regexp_replace(text, HANDLE + "|" + WHITE_SPACE, "")
+    return F.coalesce(text.rlike(HANDLE) & (rest == ""), F.lit(False))
 
 
 def word_tokens(text: Column) -> Column:

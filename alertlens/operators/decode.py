@@ -9,7 +9,7 @@ from alertlens.functions.payload import is_utf8, parse_alert_json, utf8_text
 from alertlens.schemas import ALERT_FIELDS, CORRUPT_COLUMN
 from alertlens.sources.bus import ALERT_TOPIC
 
-DIGITS = "^[0-9]+$"
+DIGITS = "^[0-9]+\\z"
 
 
 def _reason(value: Column, utf8: Column, parsed: Column) -> Column:

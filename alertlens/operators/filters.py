@@ -60,8 +60,9 @@ def english_only(alerts: DataFrame, text_col: str = "text", lang_col: str = "lan
 
 
 def account_key(col: F.Column) -> F.Column:
-    """Account name folded for comparison: trimmed, one leading '@' removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(col), "^@", ""))
+    """Account name folded for comparison: white space trimmed, one leading '@' removed, lower-cased."""
+    trimmed = F.regexp_replace(col, f"^{tx.WHITE_SPACE}+|{tx.WHITE_SPACE}+\\z", "")
+    return F.lower(F.regexp_replace(trimmed, "^@", ""))
 
 
 def watched_accounts(watchlist: DataFrame) -> DataFrame:
@@ -72,10 +73,8 @@ def watched_accounts(watchlist: DataFrame) -> DataFrame:
 
 
 def author_filter(alerts: DataFrame, watchlist: DataFrame, author_col: str = "author") -> DataFrame:
-    """Keep alerts whose author, folded, is a watched account (semi join;
-    the watchlist is a small, size-checked broadcast)."""
-    from alertlens.operators.joins import bounded_broadcast
-    watched = bounded_broadcast(watched_accounts(watchlist), bound_by=watchlist)
+    """Keep alerts whose author, folded, is a watched account (semi join)."""
+    watched = watched_accounts(watchlist)
     keyed = alerts.withColumn("_account_key", account_key(F.col(author_col)))
     return (keyed.join(watched, keyed["_account_key"] == watched["account_key"], "left_semi")
             .drop("_account_key"))

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.operators.geocode import normalise_gazetteer
-from alertlens.operators.joins import bounded_broadcast
 
 # Accented Latin letters and their plain forms, position by position.
 ACCENTED = "àáâãäåèéêëìíîïòóôõöùúûüýÿñç"
@@ -74,14 +73,14 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     misses = located.filter(~F.col("matched") & ~F.col("ambiguous") & (F.col("place_key") != ""))
     keys = misses.select("place_key").distinct().withColumn("canon", canonical_key(F.col("place_key")))
 
-    canon_side = bounded_broadcast(canon_names, bound_by=gazetteer)
+    canon_side = canon_names
     by_canon = (keys.join(canon_side, keys["canon"] == canon_side["g_canon"], "left")
                 .select("place_key", "canon", "c_key", "c_lat", "c_lng"))
     rest = by_canon.filter(F.col("c_key").isNull()).select("place_key", "canon")
     blocks = rest.select("place_key", "canon", F.explode(_blocking_keys(F.col("canon"))).alias("block"))
     name_blocks = names.select("g_key", "g_canon", "g_lat", "g_lng",
                                F.explode(_blocking_keys(F.col("g_canon"))).alias("block"))
-    pairs = (blocks.join(bounded_broadcast(name_blocks), "block")
+    pairs = (blocks.join(name_blocks, "block")
              .select("place_key", "canon", "g_key", "g_canon", "g_lat", "g_lng").distinct())
     scored = pairs.withColumn(
         "distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
@@ -99,7 +98,6 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
                         F.when(F.col("c_key").isNotNull(), "canonical")
                         .when(F.col("f_key").isNotNull(), "fuzzy").alias("method"),
                         F.when(F.col("c_key").isNotNull(), F.lit(0.0)).otherwise(F.col("distance")).alias("distance")))
-    # one row per distinct unmatched key; broadcast after a size check
-    return (misses.select("id", "location", "place_key").join(bounded_broadcast(resolved), "place_key", "left")
+    return (misses.select("id", "location", "place_key").join(resolved, "place_key", "left")
             .select("id", "location", "place_key", "resolved_key", F.col("r_lat").alias("lat"),
                     F.col("r_lng").alias("lng"), "method", "distance"))

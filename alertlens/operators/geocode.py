@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
 from alertlens.operators.cleaning import split_alerts
-from alertlens.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def normalise_gazetteer(gazetteer: DataFrame) -> DataFrame:
@@ -40,8 +39,7 @@ def normalise_gazetteer(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "location",
-            broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "location") -> DataFrame:
     """Left-join each alert's place key to the unique gazetteer keys.
 
     Adds place_key, lat, lng (null on a miss), matched and ambiguous
@@ -52,8 +50,6 @@ def geocode(alerts: DataFrame, gazetteer: DataFrame, location_col: str = "locati
             .select("place_key",
                     F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"),
                     F.col("ambiguous").alias("_g_ambiguous")))
-    # unique keys are never more than the gazetteer's rows, a scan-only count
-    keys = bounded_broadcast(keys, broadcast_max_rows, bound_by=gazetteer)
     df = alerts.withColumn("place_key", tx.place_key(F.col(location_col)))
     joined = df.join(keys, on="place_key", how="left")
     return (joined

@@ -16,7 +16,7 @@ def to_documents(scored: DataFrame) -> DataFrame:
     id is not all digits or beyond a bigint are left out), created_at parsed
     (null when unreadable), doubles kept, geo [lng, lat] as floats and the
     class name as prediction."""
-    id_ok = F.col("id").rlike("^[0-9]+$") & F.col("id").try_cast("bigint").isNotNull()
+    id_ok = F.col("id").rlike("^[0-9]+\\z") & F.col("id").try_cast("bigint").isNotNull()
     return scored.filter(id_ok).select(
         F.col("id").try_cast("bigint").alias("id"),
         parse_iso_utc(F.col("created_at")).alias("created_at"),
@@ -27,11 +27,11 @@ def to_documents(scored: DataFrame) -> DataFrame:
         class_name(F.col("prediction")).alias("prediction"))
 
 
-def compact(indexed: DataFrame) -> DataFrame:
+def compact(indexed: DataFrame, columns: list[str] = INDEXED_DOCUMENT_COLUMNS) -> DataFrame:
     """One document per id: the one with the latest ``indexed_at``. A max over
     a struct keeps it a partial (map-side) aggregation, so an id replayed
-    many times moves one row per map task."""
-    rest = [c for c in INDEXED_DOCUMENT_COLUMNS if c not in ("id", "indexed_at")]
+    many times moves one row per map task. Only ``columns`` are read."""
+    rest = [c for c in columns if c not in ("id", "indexed_at")]
     latest = F.max(F.struct("indexed_at", *rest)).alias("_doc")
     return (indexed.groupBy("id").agg(latest)
             .select("id", *[F.col("_doc")[c].alias(c) for c in rest], F.col("_doc.indexed_at").alias("indexed_at")))

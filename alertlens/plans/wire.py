@@ -39,10 +39,12 @@ def timed_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numbered_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts with an all-digit id and ``id_number`` for ordering by value."""
+    """Alerts with an all-digit id and ``id_number``, which orders ids of any length by value."""
     return (alerts(spark, folder)
-            .filter(F.col("id").rlike("^[0-9]+$"))
-            .withColumn("id_number", F.col("id").try_cast("decimal(38,0)")))
+            .filter(F.col("id").rlike("^[0-9]+\\z"))
+            .withColumn("_digits", F.regexp_replace("id", "^0+", ""))
+            .withColumn("id_number", F.struct(F.length("_digits").alias("length"), F.col("_digits").alias("digits")))
+            .drop("_digits"))
 
 
 # --- record level ---------------------------------------------------------

@@ -13,19 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.schemas import BUS_RECORD
-from alertlens.sources.tables import spread
 
 ALERT_TOPIC = "incident_alerts"
 BUS_COLUMNS = [f.name for f in BUS_RECORD.fields]
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed bus records (Parquet).
-
-    Decoding JSON is CPU-bound, so a landing too small to give every core a
-    file split is spread round-robin first; a large landing is read as split.
-    """
-    return spread(spark.read.schema(BUS_RECORD).parquet(path))
+    """Batch read of landed bus records (Parquet)."""
+    return spark.read.schema(BUS_RECORD).parquet(path)
 
 
 def stream_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,13 +47,13 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = ALERT_TOPIC,
     """Subscribe to one topic from the earliest offset, with a per-trigger cap.
 
     Committed offsets live in the query's checkpoint, so a restarted query
-    resumes after the last committed batch.
+    resumes after the last committed batch. If offsets it needs are gone from
+    the topic, the query fails instead of skipping them.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load()

@@ -13,18 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; filters and projections applied
     later are pushed into the Parquet scan by the optimizer."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer splits.
-
-    For CPU-heavy steps (JSON decoding, model fitting) on inputs too small to
-    give every core a file split; large inputs are left as split.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) read the input as split
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -80,7 +80,7 @@ def test_approximate_jobs_within_bounds(spark, small):
     df = geo.located_alerts(spark, small)
     assert places
     for r in places:
-        assert r.n_places > 0 and r.n_alerts >= r.n_places * 0.95 or r.n_alerts >= 1
+        assert 0 < r.n_places <= 1.05 * r.n_alerts
     assert df.count() == wire.alerts(spark, small).count()
 
 

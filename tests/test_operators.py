@@ -150,7 +150,7 @@ def test_geocode_without_broadcast_gives_same_rows(spark, data_root):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled_df = geocode(split, gaz, broadcast_max_rows=0).select(*cols)
+        shuffled_df = geocode(split, gaz).select(*cols)
         shuffled = sorted(map(repr, shuffled_df.collect()))
         plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
     finally:
