@@ -4,6 +4,11 @@
     python -m alertlens.cli run incident_map_cells --tables /data/landed --out /data/out/cells
     python -m alertlens.cli run geo_heatmap --tables /data/landed --show 20
 
+or index the alert topic continuously with a saved model:
+
+    python -m alertlens.cli index --tables /data/landed --model /shared/models/incident \\
+        --servers broker:9092 --out /shared/index
+
 ``--master`` and ``--checkpoint-dir`` set the session's master and shared
 folder; on a cluster pass them through spark-submit instead.
 """
@@ -31,6 +36,17 @@ def jobs() -> dict:
     return found
 
 
+def _index(spark, args) -> None:
+    from alertlens.operators.model import load
+    from alertlens.sources.bus import stream_kafka, stream_landed
+    from alertlens.streaming.jobs import start_indexing
+    records = stream_kafka(spark, args.servers) if args.servers else stream_landed(spark, args.records)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    for query in start_indexing(records, geo.gazetteer(spark, args.tables), load(args.model), args.out,
+                                f"{args.out}/checkpoints", args.nodes, trigger):
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="alertlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,8 +56,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding the landed tables")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master")
-    run.add_argument("--checkpoint-dir")
+    service = sub.add_parser("index", help="turn the alert topic into index documents until stopped")
+    service.add_argument("--tables", required=True, help="folder holding the gazetteer")
+    service.add_argument("--model", required=True, help="folder of the saved classifier")
+    topic = service.add_mutually_exclusive_group(required=True)
+    topic.add_argument("--servers", help="Kafka servers to read the topic from")
+    topic.add_argument("--records", help="folder in which bus records land")
+    service.add_argument("--out", required=True, help="shared folder for bulk files, records set aside and the progress made")
+    service.add_argument("--nodes", help="send documents to this index instead of bulk files")
+    service.add_argument("--every", default="180 seconds", help="time between batches")
+    service.add_argument("--once", action="store_true", help="stop when all that has landed is indexed")
+    for command in (run, service):
+        command.add_argument("--master")
+        command.add_argument("--checkpoint-dir")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,6 +81,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, conf=conf)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.command == "index":
+        _index(spark, args)
+        return
     df = jobs()[args.job](spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -63,8 +63,8 @@ def usable_alert_records(records: DataFrame, topic: str = ALERT_TOPIC,
     """Alert-topic records holding an alert: non-null id and text; with
     ``numeric_id`` the id must also be all digits and fit a bigint."""
     df = alert_records(records, topic).filter(F.col("usable"))
-    if numeric_id:
-        df = df.filter(F.col("reason").isNull())
+    if numeric_id:  # ids equal as numbers are one alert
+        df = df.filter(F.col("reason").isNull()).withColumn("id", F.col("id").try_cast("bigint").cast("string"))
     return df
 
 

@@ -1,22 +1,27 @@
 """Resolving place lines that match no gazetteer name exactly.
 
 The outside geocoder searched free text; the gazetteer join only matches
-exact keys. This step recovers the common near misses in three passes over
+exact keys. This step recovers the common near misses in four passes over
 the distinct unmatched keys (never over alert rows):
 
 1. canonical keys: accents folded, street-type abbreviations expanded,
    filler such as a leading 'near' or a trailing 'exit 6' dropped, then an
    exact join;
-2. candidates that share a distinctive word or its first four letters
+2. the longest name that stands inside the line, such as a street after
+   'rt @desk:'; two different names of that length leave the line unresolved;
+3. candidates that share a distinctive word or its first four letters
    (an equi-join on blocking keys, so no key is compared with every name);
-3. the candidate with the smallest edit distance relative to length wins,
+4. the candidate with the smallest edit distance relative to length wins,
    when it is close enough.
 
+Names that several positions share, or that stand at (0, 0), resolve nothing.
 Resolved keys are joined back to the alerts by key.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +44,7 @@ GENERIC_WORDS = sorted(set(ABBREVIATIONS.values()) | {
     "&", "and", "at", "near", "of", "the", "exit", "plaza", "pier", "tunnel", "terminal", "station"})
 
 MAX_RELATIVE_DISTANCE = 0.2
+LONGEST_NAME = 8  # words
 
 
 def canonical_key(key: Column) -> Column:
@@ -52,31 +58,56 @@ def canonical_key(key: Column) -> Column:
     return F.trim(without_filler)
 
 
-def _blocking_keys(canonical: Column) -> Column:
+def _distinctive_words(canonical: Column) -> Column:
     generic = F.array(*[F.lit(w) for w in GENERIC_WORDS])
-    words = F.filter(F.split(canonical, " "), lambda w: (F.length(w) >= 3) & ~F.array_contains(generic, w))
+    return F.filter(F.split(canonical, " "), lambda w: (F.length(w) >= 3) & ~F.array_contains(generic, w))
+
+
+def names_inside(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """The longest of ``names`` among the runs of up to ``LONGEST_NAME`` words of
+    each line (``place_key``, ``canon``), where one alone is longest and clear."""
+    words = F.split("canon", " ")
+    spans = reduce(lambda a, b: F.concat(a, b), [F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1))),
+        lambda at, n=n: F.array_join(F.slice(words, at, n), " ")) for n in range(1, LONGEST_NAME + 1)])
+    found = (lines.select("place_key", F.length("canon").alias("size"), F.explode(F.array_distinct(spans)).alias("g_canon"))
+             .join(names.filter(F.size(_distinctive_words(F.col("g_canon"))) > 0), "g_canon"))
+    longest = Window.partitionBy("place_key").orderBy(F.length("g_canon").desc())
+    return (found.withColumn("_rank", F.rank().over(longest)).filter(F.col("_rank") == 1)
+            .groupBy("place_key").agg(
+                F.count(F.lit(1)).alias("_n"), F.bool_or("unclear").alias("_unclear"), F.min("g_key").alias("p_key"),
+                F.min("g_lat").alias("p_lat"), F.min("g_lng").alias("p_lng"),
+                F.min(1 - F.length("g_canon") / F.col("size")).alias("p_distance"))
+            .filter((F.col("_n") == 1) & ~F.col("_unclear")).drop("_n", "_unclear"))
+
+
+def _blocking_keys(canonical: Column) -> Column:
+    words = _distinctive_words(canonical)
     return F.array_distinct(F.flatten(F.array(words, F.transform(words, lambda w: F.substring(w, 1, 4)))))
 
 
 def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For rows of ``geocode`` without a match, find the gazetteer name the
     place line most likely means. Returns one row per such alert: id,
-    location, place_key, resolved_key, lat, lng, method ('canonical' or
-    'fuzzy', null when unresolved) and distance (relative edit distance)."""
-    names = (normalise_gazetteer(gazetteer).filter(~F.col("ambiguous") & (F.col("place_key") != ""))
-             .select(F.col("place_key").alias("g_key"), F.col("lat").alias("g_lat"), F.col("lng").alias("g_lng"))
-             .withColumn("g_canon", canonical_key(F.col("g_key"))))
-    canon_names = (names.groupBy("g_canon").agg(F.count_distinct("g_lat", "g_lng").alias("_n"),
-                                                F.min("g_key").alias("c_key"), F.min("g_lat").alias("c_lat"),
-                                                F.min("g_lng").alias("c_lng"))
-                   .filter(F.col("_n") == 1).drop("_n"))
+    location, place_key, resolved_key, lat, lng, method ('canonical', 'partial' or
+    'fuzzy', null when unresolved) and distance (relative edit distance, or the
+    share of the line outside a partial match)."""
+    names = (normalise_gazetteer(gazetteer).filter(F.col("place_key") != "")
+             .groupBy(canonical_key(F.col("place_key")).alias("g_canon"))
+             .agg((F.bool_or("ambiguous") | (F.count_distinct("lat", "lng") != 1)
+                   | F.bool_or((F.col("lat") == 0) & (F.col("lng") == 0))).alias("unclear"),
+                  F.min("place_key").alias("g_key"), F.min("lat").alias("g_lat"), F.min("lng").alias("g_lng"))
+             .withColumn("unclear", F.coalesce("unclear", F.lit(True))))
     misses = located.filter(~F.col("matched") & ~F.col("ambiguous") & (F.col("place_key") != ""))
     keys = misses.select("place_key").distinct().withColumn("canon", canonical_key(F.col("place_key")))
 
-    canon_side = canon_names
-    by_canon = (keys.join(canon_side, keys["canon"] == canon_side["g_canon"], "left")
-                .select("place_key", "canon", "c_key", "c_lat", "c_lng"))
-    rest = by_canon.filter(F.col("c_key").isNull()).select("place_key", "canon")
+    exact = names.select(F.col("g_canon").alias("canon"), "unclear",
+                         *[F.when(~F.col("unclear"), F.col(f"g_{c}")).alias(f"c_{c}") for c in ("key", "lat", "lng")])
+    by_canon = keys.join(exact, "canon", "left")
+    inside = names_inside(by_canon.filter(F.col("unclear").isNull()).select("place_key", "canon"), names)
+    by_canon = by_canon.join(inside, "place_key", "left")
+    rest = by_canon.filter(F.col("unclear").isNull() & F.col("p_key").isNull()).select("place_key", "canon")
+    names = names.filter(~F.col("unclear"))
     blocks = rest.select("place_key", "canon", F.explode(_blocking_keys(F.col("canon"))).alias("block"))
     name_blocks = names.select("g_key", "g_canon", "g_lat", "g_lng",
                                F.explode(_blocking_keys(F.col("g_canon"))).alias("block"))
@@ -90,14 +121,14 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .select("place_key", F.col("g_key").alias("f_key"), F.col("g_lat").alias("f_lat"),
                 F.col("g_lng").alias("f_lng"), "distance"))
 
-    resolved = (by_canon.join(best, "place_key", "left")
-                .select("place_key",
-                        F.coalesce("c_key", "f_key").alias("resolved_key"),
-                        F.coalesce("c_lat", "f_lat").alias("r_lat"),
-                        F.coalesce("c_lng", "f_lng").alias("r_lng"),
-                        F.when(F.col("c_key").isNotNull(), "canonical")
-                        .when(F.col("f_key").isNotNull(), "fuzzy").alias("method"),
-                        F.when(F.col("c_key").isNotNull(), F.lit(0.0)).otherwise(F.col("distance")).alias("distance")))
+    resolved = by_canon.join(best, "place_key", "left").select(
+        "place_key",
+        F.coalesce("c_key", "p_key", "f_key").alias("resolved_key"),
+        F.coalesce("c_lat", "p_lat", "f_lat").alias("r_lat"),
+        F.coalesce("c_lng", "p_lng", "f_lng").alias("r_lng"),
+        F.when(F.col("c_key").isNotNull(), "canonical").when(F.col("p_key").isNotNull(), "partial")
+        .when(F.col("f_key").isNotNull(), "fuzzy").alias("method"),
+        F.when(F.col("c_key").isNotNull(), 0.0).otherwise(F.coalesce("p_distance", "distance")).alias("distance"))
     return (misses.select("id", "location", "place_key").join(resolved, "place_key", "left")
             .select("id", "location", "place_key", "resolved_key", F.col("r_lat").alias("lat"),
                     F.col("r_lng").alias("lng"), "method", "distance"))

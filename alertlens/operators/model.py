@@ -50,7 +50,12 @@ def usable_training_rows(labelled: DataFrame, text_col: str = "Tweet",
 
 
 def fit(rows: DataFrame, text_col: str = "Tweet", label_col: str = "label") -> PipelineModel:
-    return incident_pipeline(text_col, label_col).fit(rows)
+    """Fit the pipeline; the rows are kept at hand for its several passes."""
+    rows = rows.select(text_col, label_col).persist()
+    try:
+        return incident_pipeline(text_col, label_col).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

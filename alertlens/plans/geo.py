@@ -88,6 +88,25 @@ def unmatched_places(spark: SparkSession, folder: str) -> DataFrame:
                  F.min("location").alias("example")))
 
 
+def gazetteer_district_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gazetteer district (null: none): located alerts, place lines that the
+    gazetteer fails to locate, and names with more than one position."""
+    rows = gazetteer(spark, folder).withColumn("place_key", tx.place_key(F.col("place")))
+    names = (rows.filter(F.col("place_key") != "").groupBy("place_key")
+             .agg(F.collect_set("district").alias("districts"), (F.count_distinct("lat", "lng") > 1).alias("unclear"))
+             .select("place_key", "unclear", F.explode_outer("districts").alias("district")))
+    lines = _with_place(spark, folder).groupBy("place_key").agg(
+        F.count_if("matched").alias("located"), F.bool_or("matched").alias("matched"))
+    counted = lines.join(names, "place_key", "full_outer").select(
+        "district", F.coalesce("located", F.lit(0)).alias("located"),
+        F.when(~F.col("matched"), 1).otherwise(0).alias("unmatched"),
+        F.coalesce(F.col("unclear").cast("int"), F.lit(0)).alias("unclear"))
+    none = [F.lit(0).alias(c) for c in ("located", "unmatched", "unclear")]
+    every = rows.select("district", *none).distinct().union(spark.range(1).select(F.lit(None).cast("string"), *none))
+    return counted.unionByName(every).groupBy("district").agg(
+        F.sum("located").alias("n_located"), F.sum("unmatched").alias("n_unmatched"), F.sum("unclear").alias("n_ambiguous"))
+
+
 def approx_distinct_places(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per creation day: alerts with a place and an estimate (HyperLogLog++,
     relative standard deviation ``rsd``) of the distinct place keys."""
@@ -102,6 +121,6 @@ def approx_distinct_places(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def fuzzy_geocode(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmatched place lines resolved by canonical form or closest spelling."""
+    """Unmatched place lines resolved by canonical form, by a name inside them or by closest spelling."""
     from alertlens.operators.fuzzy import fuzzy_geocode as resolve
     return resolve(located_alerts(spark, folder), gazetteer(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +15,19 @@ from alertlens.plans.training import cleaned_training_rows, usable_rows
 from alertlens.plans.wire import alerts
 from alertlens.session import shared_folder
 from alertlens.sources.tables import read_table
+from alertlens.sources.training import read_training_csv
 
-_models: dict[tuple, PipelineModel] = {}
-_lock = threading.Lock()
-
-
-def _memo(key: tuple, build) -> PipelineModel:
-    """Fit each model once per session and input folder."""
-    with _lock:
-        if key not in _models:
-            _models[key] = build()
-        return _models[key]
+log = logging.getLogger(__name__)
 
 
 def incident_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The classifier fitted on every usable labelled row, raw Tweet text."""
-    return _memo((id(spark), folder, "raw"), lambda: M.fit(usable_rows(spark, folder), "Tweet"))
+    return M.fit(usable_rows(spark, folder), "Tweet")
 
 
 def cleaned_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The classifier fitted on the cleaned training set."""
-    return _memo((id(spark), folder, "clean"),
-                 lambda: M.fit(cleaned_training_rows(spark, folder), "body"))
+    return M.fit(cleaned_training_rows(spark, folder), "body")
 
 
 def _holdout_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +38,7 @@ def _holdout_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 def holdout_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The classifier fitted on the cleaned rows kept for training."""
-    return _memo((id(spark), folder, "holdout"),
-                 lambda: M.fit(_holdout_split(spark, folder)[0], "body"))
+    return M.fit(_holdout_split(spark, folder)[0], "body")
 
 
 def _predictions(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -59,12 +49,35 @@ def _predictions(model: PipelineModel, rows: DataFrame, keep: list[str]) -> Data
 
 def train_incident_model(spark: SparkSession, folder: str, model_path: str | None = None,
                          overwrite: bool = False) -> DataFrame:
-    """Fit on the usable rows, save the model, and predict the training rows."""
+    """Fit on the usable rows, save the model, log its training accuracy, and
+    predict the training rows."""
     model = incident_model(spark, folder)
+    log.info("training accuracy: %.4f", model.stages[-1].summary.accuracy)
     M.save(model, model_path or shared_folder(spark, "models", "incident", fresh=True), overwrite)
     return _predictions(model, usable_rows(spark, folder), ["Columnid"])
 
 
+def train_from_export(spark: SparkSession, path: str, model_path: str | None = None,
+                      overwrite: bool = False) -> DataFrame:
+    """Fit on the exported CSV files in ``path`` and save the model; one row
+    tells how many rows were read, left out and used, and how many of those
+    the saved model predicts as labelled."""
+    rows = read_training_csv(spark, path)
+    model = M.fit(M.usable_training_rows(rows), "Tweet")
+    saved = M.load(M.save(model, model_path or shared_folder(spark, "models", "incident", fresh=True), overwrite))
+    good_label = F.coalesce(F.col("sentiment").between(0, len(CLASS_NAMES) - 1), F.lit(False))
+    checked = rows.select("sentiment", F.col("Tweet").isNotNull().alias("has_text"), good_label.alias("good_label"),
+                          F.coalesce("Tweet", F.lit("")).alias("Tweet"))
+    used = F.col("has_text") & F.col("good_label")
+    counts = M.score(saved, checked).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~F.col("has_text")).alias("n_no_text"),
+        F.count_if(F.col("has_text") & ~F.col("good_label")).alias("n_bad_label"),
+        F.count_if(used).alias("n_used"),
+        F.count_if(used & (F.col("prediction") == F.col("sentiment"))).alias("correct"))
+    return counts.withColumn("accuracy", F.try_divide("correct", "n_used"))
+
+
 def _accuracy(predictions: DataFrame) -> DataFrame:
     agg = predictions.agg(F.count(F.lit(1)).alias("n"),
                           F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
@@ -140,10 +153,10 @@ def model_quality_benchmark(spark: SparkSession, folder: str) -> DataFrame:
                     "correct", "accuracy"))
 
 
-def classify(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned alert bodies scored by the model fitted on the cleaned training set."""
-    bodies = clean_alerts(alerts(spark, folder)).select("id", "body")
-    scored = M.score(cleaned_model(spark, folder), bodies)
+def classify(spark: SparkSession, folder: str, model: PipelineModel | None = None) -> DataFrame:
+    """Cleaned alert bodies scored by ``model``, or by one fitted on the cleaned training set."""
+    bodies = clean_alerts(alerts(spark, folder, keep=["text"])).select("id", "body")
+    scored = M.score(model or cleaned_model(spark, folder), bodies)
     return scored.select("id", *M.PROBABILITY_COLUMNS,
                          F.col("prediction").cast("int").alias("prediction"),
                          class_name(F.col("prediction")).alias("class_name"))

@@ -12,16 +12,17 @@ from alertlens.operators.cleaning import split_alerts
 from alertlens.operators.features import (document_frequency, hashed, sparse_entries, terms,
                                           token_rows, tokenizer)
 from alertlens.operators.model import usable_training_rows
-from alertlens.plans.wire import alerts
+from alertlens.plans.wire import alerts, timed_alerts
 from alertlens.schemas import TRAINING_ROW
-from alertlens.sources.tables import read_table
+from alertlens.sources.tables import table_path
+from alertlens.sources.training import read_training_table
 
 TRAINING_COLUMNS = [f.name for f in TRAINING_ROW.fields]
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled training table, columns in export order."""
-    return read_table(spark, folder, "labelled_alerts").select(*TRAINING_COLUMNS)
+    return read_training_table(spark, table_path(folder, "labelled_alerts"))
 
 
 def usable_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +118,20 @@ def class_top_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     w = Window.partitionBy("sentiment").orderBy(F.col("n").desc(), F.col("term").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("sentiment", "rank", "term", "n"))
+
+
+def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week (its Monday): alerts, their terms, terms that no training row
+    has, and alerts without any known term; tells when to label and train again."""
+    known = (terms(usable_rows(spark, folder), "Tweet")
+             .select(F.explode("filtered_words").alias("term")).distinct().withColumn("known", F.lit(True)))
+    bodies = timed_alerts(spark, folder).filter(F.col("text").isNotNull()).select(
+        "id", F.to_date(F.date_trunc("week", "created_at_ts")).alias("week"), tx.body_line(F.col("text")).alias("Tweet"))
+    words = terms(bodies, "Tweet").select(
+        "id", "week", F.explode_outer(F.filter("filtered_words", lambda w: w != "")).alias("term"))
+    per_alert = (words.join(known, "term", "left").groupBy("id", "week")
+                 .agg(F.count("term").alias("n_terms"), F.count("known").alias("n_known")))
+    weeks = per_alert.groupBy("week").agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.sum("n_terms").alias("n_terms"),
+        F.sum(F.col("n_terms") - F.col("n_known")).alias("n_unseen"), F.count_if(F.col("n_known") == 0).alias("n_blind"))
+    return weeks.withColumn("unseen_share", F.try_divide("n_unseen", "n_terms"))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
 from alertlens.functions.payload import encode_json, is_utf8, utf8_bytes, utf8_text
 from alertlens.functions.time import parse_iso_utc, seconds_between
-from alertlens.operators.decode import alert_records, decode_records, quarantine
+from alertlens.operators.decode import DIGITS, alert_records, decode_records, quarantine, usable_alert_records
 from alertlens.operators.dedupe import dedupe_alerts as _dedupe
 from alertlens.session import shared_folder
 from alertlens.sinks.bus import write_folder, write_kafka
 from alertlens.sources.bus import ALERT_TOPIC, read_landed
-from alertlens.sources.tables import table_path
+from alertlens.sources.pages import read_pages
+from alertlens.sources.tables import read_table, table_path
 
 CLEAN_TOPIC = "incident_alerts_clean"
 
@@ -78,6 +81,15 @@ def quarantine_bad_records(spark: SparkSession, folder: str, out_path: str | Non
     return spark.read.parquet(path)
 
 
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records set aside per partition, day of arrival and reason, beside all
+    records of that partition and day; a record landed twice counts once."""
+    counts = alert_records(wire(spark, folder)).groupBy(
+        "partition", F.to_date("timestamp").alias("day"), "reason").agg(F.count_distinct("offset").alias("n"))
+    everything = Window.partitionBy("partition", "day")  # at most one row per reason
+    return counts.withColumn("n_records", F.sum("n").over(everything)).filter(F.col("reason").isNotNull())
+
+
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: records, usable alert records and distinct alert ids."""
     decoded = decode_records(wire(spark, folder))
@@ -232,3 +244,19 @@ def latest_alerts_per_account(spark: SparkSession, folder: str, n: int = 10) ->
             .withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("author", "rank", "id", "created_at_ts"))
+
+
+def alert_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alert was first collected from a search page, first reached the
+    topic and was first indexed; null for a stage it never reached."""
+    stages = {
+        "collected_at": read_pages(spark, table_path(folder, "search_pages"))
+        .select(F.explode("data.id").alias("id"), F.col("fetched_at").alias("at")),
+        "on_topic_at": usable_alert_records(wire(spark, folder)).select("id", F.col("timestamp").alias("at")),
+        "indexed_at": read_table(spark, folder, "index_snapshot")
+        .select(F.col("id").cast("string").alias("id"), F.col("indexed_at").alias("at")),
+    }
+    seen = reduce(DataFrame.unionByName, [rows.withColumn("stage", F.lit(name)) for name, rows in stages.items()])
+    number = F.when(F.col("id").rlike(DIGITS), F.col("id").try_cast("bigint"))
+    return (seen.withColumn("id", number).filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(*[F.min(F.when(F.col("stage") == name, F.col("at"))).alias(name) for name in stages]))
