@@ -110,8 +110,8 @@ def test_topic_is_indexed_once_from_the_command_line(spark, odd):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     fitted = model.incident_model(spark, odd)
     M.save(fitted, f"{base}/model")
-    for half in (0, 1):  # stopped when the first half is indexed, and resumed for the second
-        wire.wire(spark, odd).filter(F.col("offset") % 2 == half).write.mode("append").parquet(f"{base}/bus")
+    for half in ("timestamp < '2026-04-01'", "timestamp >= '2026-04-01'"):  # stopped in between, and resumed
+        wire.wire(spark, odd).filter(half).write.mode("append").parquet(f"{base}/bus")
         cli.main(["index", "--tables", odd, "--model", f"{base}/model", "--records", f"{base}/bus",
                   "--out", f"{base}/out", "--once"])
     lines = [json.loads(r.value) for r in spark.read.text(f"{base}/out/bulk/*/*").collect()]
