@@ -45,7 +45,7 @@ def write_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, plane
     for bit in reversed(range(planes)):
         ones = (ids >> bit & 1).astype(bool)
         parts.append(np.packbits(ones, bitorder="little").tobytes())
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
     parts = [compress(x) for x in parts]
     return b"".join([MAGIC, struct.pack(f"<{len(parts) + 2}I", planes, len(doc_ids), *map(len, parts)), *parts])
 
@@ -131,7 +131,7 @@ class Shard:
         for bit, packed in enumerate(reversed(self.planes)):
             ones = np.unpackbits(packed, count=self.length, bitorder="little").astype(bool)
             above, zeros = np.empty_like(ids), self.length - int(ones.sum())
-            above[~ones], above[ones] = ids[:zeros], ids[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)], above[np.flatnonzero(ones)] = ids[:zeros], ids[zeros:] | np.uint32(1 << bit)
             ids = above
         return ids
 

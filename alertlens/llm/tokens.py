@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import cache
 
 import numpy as np
@@ -17,8 +18,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for words of printable ASCII and Latin-1 letters, which are in normal form.
 _SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _SIMPLE_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
-#: Words and pieces that a worker remembers; it keeps them between tasks.
-REMEMBERED = 100_000
+#: Words and pieces that a worker remembers (about 200 bytes each); it keeps them between tasks.
+REMEMBERED = 200_000
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -58,15 +59,19 @@ class Encoder:
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.by_word = kinds == ["NFC", "Replace", "Lowercase"] and len(steps) == 2 \
             and steps[0].get("pattern") == {"Regex": PIECES}
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        show = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._shown = {x: show(chr(x))[0][0] for x in range(0xC0, 0x100)}  # how the vocabulary spells such letters
+        self._tokenize = self.tokenizer.model.tokenize
         self._pieces, self._words = _Memory(self._of_piece), _Memory(self._of_word)
 
     def _of_piece(self, piece: str) -> bytes:
-        shown = "".join(x for x, _ in self._bytes.pre_tokenize_str(piece))
-        return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+        ids = [t.id for t in self._tokenize(piece if piece.isascii() else piece.translate(self._shown))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _of_word(self, word: bytes) -> bytes:
         text = word.decode()
+        if text.isascii() and text.isalpha():
+            return self._pieces[text.lower()]
         if not _SIMPLE.fullmatch(text) or "<|" in text:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join([self._pieces[p] for p in _SIMPLE_PIECES.findall(text.lower())])
