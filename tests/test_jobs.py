@@ -41,7 +41,7 @@ def test_page_overlap_against_brute_force(spark, small):
 def test_incident_bursts_against_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.1"
     got = sorted(tuple(r) for r in dashboard.incident_bursts(spark, folder).collect())
-    docs = dashboard._cells(dashboard._documents(spark, folder), 16).select(
+    docs = dashboard._cells(dashboard._documents(spark, folder, "created_at", "lat", "lng", "prediction"), 16).select(
         "cell_lat", "cell_lng", "created_at", "prediction").collect()
     cells = defaultdict(list)
     for d in docs:
