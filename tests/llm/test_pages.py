@@ -19,6 +19,11 @@ PAGES = [
     ("</p></div>stray</b>", "stray"),
     ("<h1>T</h1><div>a</div><div>b</div>", "T\n\na\nb"),
     ("<dl><dt>k<dd>v</dl>", "k\n  v"),
+    ("<a href=\"x\"\">one</a> <a href='y'>two</a>", "one two"),
+    ("<table><tr><td width=10\">a<td>b</table><p class=don't>c", "a  b\n\nc"),
+    ("<a \"b>c</a> <i x=y=\"z>d</i> <i x='1'=\"2>e</i>", "c d e"),
+    ("<a title = \"1 > 0\" rel='>'>f</a><a x=>g</a>", "fg"),
+    ("<p class=don't hidden>no</p><p class=\"a\"\" style=display:none>no</p><p title='a hidden word'>yes", "yes"),
     ("", ""), (None, None),
 ]
 
