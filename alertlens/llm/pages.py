@@ -6,8 +6,10 @@ An element that closes hands its laid-out lines to its parent, so nesting of
 any depth needs no recursion. Blocks stand on lines of their own, paragraphs
 and headings between blank lines; list items get a bullet or number and
 indented lines; table cells are aligned in columns; white space counts only in
-preformatted text. Scripts, styles, the head and whatever is hidden by
-attribute or inline style stay out; all other text comes out.
+preformatted text. Scripts, styles, titles and whatever is hidden by
+attribute or inline style stay out; all other text comes out. The tags of the
+head count for nothing: all that may stand in a head is hidden by itself, and
+anything else ends the head and belongs to the page, as in browsers.
 
 A null page gives null, an empty one an empty text. A tag that never ends
 drops the rest of the page, as in browsers.
@@ -26,8 +28,8 @@ from pyspark.sql import DataFrame
 from alertlens.llm.words import slices
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
-HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "datalist", "audio", "video", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "noframes", "iframe", "xmp"}
+HIDDEN = {"script", "style", "title", "template", "noscript", "iframe", "datalist", "audio", "video", "object"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | set("address article aside body caption center dd details dialog div dt fieldset figcaption footer form "
                       "header hgroup html legend li main menu nav option section summary tbody td tfoot th thead tr".split())
@@ -39,7 +41,7 @@ IMPLIED = {
     "tr": ({"tr", "caption"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
     "tbody": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "thead": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
-    "tfoot": ({"tbody", "thead", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
+    "tfoot": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
 }
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option", "html", "body", "legend"}
 
@@ -182,6 +184,8 @@ def visible_text(html: str | None) -> str | None:
         if not token[4]:
             break
         ends, tag, attributes = token[1], token[2].lower(), token[3]
+        if tag == "head":
+            continue
         if ends:
             if tag in BLOCKS or tag in HIDDEN:
                 close_open({tag}, {"table"} if tag != "table" else set())

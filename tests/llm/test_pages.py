@@ -24,6 +24,9 @@ PAGES = [
     ("<a \"b>c</a> <i x=y=\"z>d</i> <i x='1'=\"2>e</i>", "c d e"),
     ("<a title = \"1 > 0\" rel='>'>f</a><a x=>g</a>", "fg"),
     ("<p class=don't hidden>no</p><p class=\"a\"\" style=display:none>no</p><p title='a hidden word'>yes", "yes"),
+    ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"),
+    ("<head><meta charset=utf-8><style>p{}</style>\n text <b>and</b> more<title>no</title>", "text and more"),
+    ("<head hidden><link rel=x><noframes>no</noframes><template><p>no</p></template><div>a</div></head>b", "a\nb"),
     ("", ""), (None, None),
 ]
 
