@@ -9,8 +9,10 @@ the distinct unmatched keys (never over alert rows):
    exact join;
 2. the longest name that stands inside the line, such as a street after
    'rt @desk:'; two different names of that length leave the line unresolved;
-3. candidates that share a distinctive word or its first four letters
-   (an equi-join on blocking keys, so no key is compared with every name);
+3. candidates that share a piece of the name, near its place there. A name is
+   cut into one piece more than the edits allowed, so one piece is free of
+   edits and no name within the distance is missed (an equi-join on pieces,
+   so no key is compared with every name);
 4. the candidate with the smallest edit distance relative to length wins,
    when it is close enough.
 
@@ -20,8 +22,6 @@ Resolved keys are joined back to the alerts by key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +39,11 @@ ABBREVIATIONS = {
     "ct": "court", "pk": "park", "br": "bridge", "tpke": "turnpike",
 }
 
-# Words that say what kind of place it is, not which one; never used to block.
+# Words that say what kind of place it is, not which one; a name of these alone is not looked for inside lines.
 GENERIC_WORDS = sorted(set(ABBREVIATIONS.values()) | {
     "&", "and", "at", "near", "of", "the", "exit", "plaza", "pier", "tunnel", "terminal", "station"})
 
 MAX_RELATIVE_DISTANCE = 0.2
-LONGEST_NAME = 8  # words
 
 
 def canonical_key(key: Column) -> Column:
@@ -64,14 +63,16 @@ def _distinctive_words(canonical: Column) -> Column:
 
 
 def names_inside(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """The longest of ``names`` among the runs of up to ``LONGEST_NAME`` words of
-    each line (``place_key``, ``canon``), where one alone is longest and clear."""
+    """The longest of ``names`` among the runs of words of each line
+    (``place_key``, ``canon``), where one alone is longest and clear."""
+    names = names.filter(F.size(_distinctive_words(F.col("g_canon"))) > 0)
+    counts = F.broadcast(names.select(F.size(F.split("g_canon", " ")).alias("n")).distinct())  # a few numbers
     words = F.split("canon", " ")
-    spans = reduce(lambda a, b: F.concat(a, b), [F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1))),
-        lambda at, n=n: F.array_join(F.slice(words, at, n), " ")) for n in range(1, LONGEST_NAME + 1)])
-    found = (lines.select("place_key", F.length("canon").alias("size"), F.explode(F.array_distinct(spans)).alias("g_canon"))
-             .join(names.filter(F.size(_distinctive_words(F.col("g_canon"))) > 0), "g_canon"))
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - F.col("n") + 1),
+                       lambda at: F.array_join(F.slice(words, at, F.col("n")), " "))
+    found = (lines.withColumn("n", F.explode(F.sequence(F.lit(1), F.size(words)))).join(counts, "n")
+             .select("place_key", F.length("canon").alias("size"), F.explode(F.array_distinct(runs)).alias("g_canon"))
+             .join(names, "g_canon"))
     longest = Window.partitionBy("place_key").orderBy(F.length("g_canon").desc())
     return (found.withColumn("_rank", F.rank().over(longest)).filter(F.col("_rank") == 1)
             .groupBy("place_key").agg(
@@ -81,9 +82,48 @@ def names_inside(lines: DataFrame, names: DataFrame) -> DataFrame:
             .filter((F.col("_n") == 1) & ~F.col("_unclear")).drop("_n", "_unclear"))
 
 
-def _blocking_keys(canonical: Column) -> Column:
-    words = _distinctive_words(canonical)
-    return F.array_distinct(F.flatten(F.array(words, F.transform(words, lambda w: F.substring(w, 1, 4)))))
+def _edits(length: Column) -> Column:
+    """The edits allowed between two texts of which the longer has this length."""
+    return F.floor(length * MAX_RELATIVE_DISTANCE + 1e-9).cast("int")
+
+
+def _piece_start(piece: Column) -> Column:
+    """Where a piece of a name of ``size`` characters starts, from 0, when cut for ``edits``."""
+    return F.floor(piece * F.col("size") / (F.col("edits") + 1)).cast("int")
+
+
+def name_pieces(names: DataFrame) -> DataFrame:
+    """``names`` with each ``part`` of ``g_canon``, for every number of edits
+    that a line of a similar length may have."""
+    longest_line = F.floor(F.col("size") / (1 - MAX_RELATIVE_DISTANCE) + 1e-9)
+    start, end = _piece_start(F.col("piece")), _piece_start(F.col("piece") + 1)
+    return (names.withColumn("size", F.length("g_canon"))
+            .withColumn("edits", F.explode(F.sequence(_edits(F.col("size")), _edits(longest_line))))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
+            .withColumn("part", F.substring("g_canon", start + 1, end - start)))
+
+
+def line_pieces(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``part`` of ``canon`` where a piece of a name of one of ``sizes``
+    can stand. Edits before a piece shift it by one each at most, and so do
+    those after it, seen from the end; a piece with more edits on one side
+    than pieces leaves another free of edits on the other side."""
+    length, piece, edits = F.length("canon"), F.col("piece"), F.col("edits")
+    start, longer = _piece_start(piece), length - F.col("size")
+    width = _piece_start(piece + 1) - start
+    first = start + F.greatest(-piece, longer - (edits - piece), -start)
+    last = F.least(start + F.least(piece, longer + (edits - piece)), length - width)
+    return (lines.filter(length > 0)
+            .withColumn("size", F.explode(F.sequence(
+                F.ceil(length * (1 - MAX_RELATIVE_DISTANCE) - 1e-9).cast("int"),
+                F.floor(length / (1 - MAX_RELATIVE_DISTANCE) + 1e-9).cast("int"))))
+            .join(sizes, "size")
+            .withColumn("edits", _edits(F.greatest(length, F.col("size"))))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), edits)))
+            .filter(first <= last)
+            .withColumn("at", F.explode(F.sequence(first, last)))
+            .withColumn("part", F.substring("canon", F.col("at") + 1, width))
+            .select("place_key", "canon", "size", "edits", "piece", "part").distinct())
 
 
 def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -108,16 +148,14 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     by_canon = by_canon.join(inside, "place_key", "left")
     rest = by_canon.filter(F.col("unclear").isNull() & F.col("p_key").isNull()).select("place_key", "canon")
     names = names.filter(~F.col("unclear"))
-    blocks = rest.select("place_key", "canon", F.explode(_blocking_keys(F.col("canon"))).alias("block"))
-    name_blocks = names.select("g_key", "g_canon", "g_lat", "g_lng",
-                               F.explode(_blocking_keys(F.col("g_canon"))).alias("block"))
-    pairs = (blocks.join(name_blocks, "block")
-             .select("place_key", "canon", "g_key", "g_canon", "g_lat", "g_lng").distinct())
-    scored = pairs.withColumn(
-        "distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
+    names = names.filter(F.col("g_canon") != "").select("g_key", "g_canon", "g_lat", "g_lng")
+    sizes = F.broadcast(names.select(F.length("g_canon").alias("size")).distinct())  # a few numbers
+    scored = (line_pieces(rest, sizes).join(name_pieces(names), ["size", "edits", "piece", "part"])
+              .withColumn("distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
+              .filter(F.col("distance") <= MAX_RELATIVE_DISTANCE))
     best = (scored.withColumn("_rank", F.row_number().over(
         Window.partitionBy("place_key").orderBy("distance", "g_key")))
-        .filter((F.col("_rank") == 1) & (F.col("distance") <= MAX_RELATIVE_DISTANCE))
+        .filter(F.col("_rank") == 1)
         .select("place_key", F.col("g_key").alias("f_key"), F.col("g_lat").alias("f_lat"),
                 F.col("g_lng").alias("f_lng"), "distance"))
 

@@ -4,6 +4,7 @@ continuous indexing, on rows made up here or against plain Python."""
 from __future__ import annotations
 
 import json
+import random
 import tempfile
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from alertlens import cli
 from alertlens.operators import model as M
-from alertlens.operators.fuzzy import fuzzy_geocode
+from alertlens.operators.fuzzy import canonical_key, fuzzy_geocode
 from alertlens.operators.geocode import geocode
 from alertlens.plans import geo, index, model, training, wire
 
@@ -86,6 +87,34 @@ def test_names_inside_longer_lines(spark):
                    lines[6]: ("quarry road", "partial")}
 
 
+def test_every_name_within_the_distance_is_found(spark):
+    # place names and misspelt lines made up for the test
+    pick = random.Random(4)
+    names = {"harbor street", "old mill on the far side of the long river bend", "elm road"}
+    names |= {"".join(pick.choices("abc", k=pick.randint(2, 9))) + pick.choice([" street", " road", "", " lane & bac road"])
+              for _ in range(150)}
+    lines = {"hrbor street", "seen off old mill on the far side of the long river bend", "lem road"}
+    for name in sorted(names) * 4:
+        for _ in range(pick.randint(1, 6)):
+            at = pick.randrange(len(name) + 1)
+            name = name[:at] + pick.choice(["", "a", "b", "x"]) + name[at + pick.randint(0, 1):]
+        lines.add(" ".join(name.split()))
+    gazetteer = spark.createDataFrame([(n, 40.0 + i / 1000, -74.0) for i, n in enumerate(sorted(names))],
+                                      "place string, lat double, lng double")
+    alerts = spark.createDataFrame(list(enumerate(sorted(lines))), "id int, location string")
+    got = {r.location: r for r in fuzzy_geocode(geocode(alerts, gazetteer), gazetteer).collect()}
+    assert got["hrbor street"].resolved_key == "harbor street"
+    assert got["seen off old mill on the far side of the long river bend"].method == "partial"
+    pairs = spark.createDataFrame([(r.location,) for r in got.values() if r.method in (None, "fuzzy")], "line string") \
+        .select("line", canonical_key(F.col("line")).alias("canon")).filter("canon <> ''") \
+        .crossJoin(gazetteer.select("place", canonical_key(F.col("place")).alias("name")))
+    best = pairs.selectExpr("line", "place", "levenshtein(canon, name) / greatest(length(canon), length(name)) as away") \
+        .groupBy("line").agg(F.min(F.struct("away", "place")).alias("best")).collect()
+    want = {r.line: r.best.place if r.best.away <= 0.2 else None for r in best}
+    assert {line: got[line].resolved_key for line in want} == want
+    assert sum(x is not None for x in want.values()) > 100
+
+
 def test_changed_labels_give_another_model(spark, data_root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = training.labelled(spark, f"{data_root}/odd")
