@@ -30,6 +30,8 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
+GPL_HEADER = "gnu general public license as published by the free software foundation"
+
 #: (licence, notice, required phrase) of further public licences.
 NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0", "the apache license version 2"),
@@ -47,6 +49,11 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files", "permission is hereby granted free of charge"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    # File headers name the version after the publisher, with "either" if later versions may be chosen.
+    *((f"gpl-{n}", "this program is free software you can redistribute it and or modify it under the terms of the "
+                   f"{GPL_HEADER} {version}{later}", f"{GPL_HEADER} {version}")
+      for n in (2, 3) for version, later in ((f"either version {n}", " of the license or at your option any later version"),
+                                             (f"version {n}", " of the license"))),
 ]
 
 

@@ -20,6 +20,26 @@ def plain(text):
             ",".join(sorted({n for _, n in found})))
 
 
+GPL_3 = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+GPL_2 = """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version."""
+
+
+def test_file_headers_of_the_gpl(spark):
+    only = GPL_2.replace("either ", "").replace(", or (at your option) any later version", "")
+    lesser = GPL_2.replace("General", "Lesser General").replace("version 2", "version 2.1")
+    texts = [GPL_3, GPL_2, only, lesser, GPL_3.split(", either")[0]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licence_notices(frame).collect()}
+    assert [got[i] for i in range(3)] == [("gpl-3", 1), ("gpl-2", 1), ("gpl-2", 1)]
+    assert got[3][0] == "lgpl" and got[4] == ("", 0)
+
+
 def test_counted_phrases_equal_a_plain_search(spark, data_root):
     stored = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text").collect()
     texts = TEXTS + [r.text for r in stored]
