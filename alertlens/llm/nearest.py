@@ -112,8 +112,11 @@ def _visits(index: MultiIndex, groups: int):
         for rows in batches:
             if not rows.num_rows:
                 continue
-            first, second = index.distances(_matrix(rows.column("vector")))
-            reach = np.array([index.reach(a, b) for a, b in zip(first, second)])
+            vectors = _matrix(rows.column("vector"))
+            first, second = index.distances(vectors)
+            # Matrix products of other shapes can differ in the last bits; the slack keeps the last cell within reach.
+            slack = 1e-9 * ((vectors ** 2).sum(1) + sum((c ** 2).sum(1).max() for c in index.halves))
+            reach = np.array([index.reach(a, b) for a, b in zip(first, second)]) + slack
             near = first + second.min(axis=1)[:, None] <= reach[:, None]
             seen = np.array([np.bincount(group[n], minlength=groups) > 0 for n in near])
             query, to = np.nonzero(seen)

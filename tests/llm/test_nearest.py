@@ -29,6 +29,17 @@ def test_recall_and_scores(spark, data_root):
         assert np.allclose([s for _, s in found], [at[q] @ at[i] for i, _ in found], atol=1e-12)
 
 
+def test_small_tables_lose_no_neighbours(spark):
+    for size in (8, 33, 96):
+        vectors = np.random.default_rng(size).normal(size=(90, size))
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest(frame.repartition(7), "true").orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        want = true_neighbours(np.arange(90), vectors, np.arange(90))
+        assert got == {q: [i for i, _ in found] for q, found in want.items()}
+
+
 def test_unusable_and_equal_vectors(spark, monkeypatch):
     monkeypatch.setattr("alertlens.llm.nearest.PART", 7)
     rows = [(i, [1.0, 0.0, float(i % 2), 1.0]) for i in range(40)]
