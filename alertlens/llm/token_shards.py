@@ -9,7 +9,8 @@ next, without restoring the ids. Planes are compressed one by one.
 
 Layout, little-endian: the magic ``WVM1``; unsigned 32-bit numbers of planes,
 documents and bytes per compressed part; then the parts, zstandard-compressed:
-doc_ids (int64), document starts and the end (uint64), and the planes.
+doc_ids (int64), document starts and the end (uint64), and the planes. Where
+there are fewer doc_ids than documents, the last documents have none.
 
 Shards are written as rows of a Parquet table: Spark commits them together,
 on any store, and a lost task leaves nothing behind.
@@ -38,6 +39,7 @@ STEP = 4096
 
 
 def write_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, planes: int) -> bytes:
+    """A shard of documents with these ``lengths``; those beyond ``doc_ids`` have no id."""
     parts, compress = [], zstandard.ZstdCompressor(level=1).compress
     parts.append(doc_ids.astype("<i8").tobytes())
     parts.append(np.append(0, np.cumsum(lengths)).astype("<u8").tobytes())
@@ -47,7 +49,7 @@ def write_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, plane
         parts.append(np.packbits(ones, bitorder="little").tobytes())
         ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
     parts = [compress(x) for x in parts]
-    return b"".join([MAGIC, struct.pack(f"<{len(parts) + 2}I", planes, len(doc_ids), *map(len, parts)), *parts])
+    return b"".join([MAGIC, struct.pack(f"<{len(parts) + 2}I", planes, len(lengths), *map(len, parts)), *parts])
 
 
 class Shard:
@@ -144,7 +146,7 @@ def _write(path: str, end_id: int, shard_tokens: int):
 
         def shard() -> pa.RecordBatch:
             lengths = np.array([len(x) for x in ids])
-            data = write_shard(np.array(docs), lengths, np.concatenate(ids), planes)
+            data = write_shard(np.array([x for x in docs if x is not None], np.int64), lengths, np.concatenate(ids), planes)
             return pa.RecordBatch.from_pydict(
                 {"part": [part], "shard": [number], "n_tokens": [int(lengths.sum())], "data": [data]},
                 schema=pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
@@ -167,10 +169,11 @@ def write_token_shards(documents: DataFrame, vocabulary: str | None = None, end_
                        shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Write the ids of all documents in ascending doc_id order as shards of
     about ``shard_tokens`` ids, and return the written table. Rows without a
-    doc_id are left out, as they have no place in the order; rows that share
-    one lie side by side. A null text is one end id."""
-    ordered = documents.where("doc_id is not null").select("doc_id", "text") \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    doc_id come last, spread by their texts; rows that share one lie side by
+    side. A null text is one end id."""
+    order = F.col("doc_id").asc_nulls_last()
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    ordered = documents.select("doc_id", "text").repartitionByRange(order, spread).sortWithinPartitions(order)
     return stored(ordered.mapInArrow(_write(vocabulary_file(vocabulary), end_id, shard_tokens),
                                      "part int, shard int, n_tokens long, data binary"), "token-shards")
 
@@ -181,7 +184,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = Shard(data.as_buffer().to_pybytes())
             ids, starts = shard.tokens().astype("<u4"), shard.starts
             yield pa.RecordBatch.from_arrays([
-                pa.array(shard.doc_ids), pa.array(starts[:-1] + base), pa.array(np.diff(starts)),
+                pa.concat_arrays([pa.array(shard.doc_ids), pa.nulls(len(starts) - 1 - len(shard.doc_ids), pa.int64())]),
+                pa.array(starts[:-1] + base), pa.array(np.diff(starts)),
                 pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])], pa.int64()),
             ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -71,6 +71,19 @@ def test_shard_access_counts_and_places():
     assert shard.count(49_100) == 0
 
 
+def test_documents_without_an_id_come_last(spark, tokenizer_file):
+    rows = [(None if i % 3 == 0 else i - 20, f"made-up text {i} " * (i % 5)) for i in range(40)] + [(None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    own, place = Encoder(tokenizer_file), 0
+    got = sorted(read_token_shards(write_token_shards(frame, shard_tokens=50)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == sorted(d for d, _ in rows if d is not None) + [None] * 15
+    for r in got:
+        assert r.start == place
+        place += r.n_tokens
+    sums = Counter((d, zlib.crc32(np.append(own.encode(t), 2).astype("<u4").tobytes())) for d, t in rows)
+    assert Counter((r.doc_id, r.ids_crc32) for r in got) == sums
+
+
 def test_shards_give_back_each_document_in_order(spark, data_root, tokenizer_file):
     rows, own, start = texts(spark, data_root), Encoder(tokenizer_file), 0
     frame = spark.createDataFrame([(t, d, "x") for d, t in rows], "text string, doc_id long, data string")
