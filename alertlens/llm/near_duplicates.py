@@ -78,11 +78,11 @@ def _sketch(shingle: int):
             sets = shingle_sets(rows, shingle)
             bands = _bands(sets).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
+                rows.column("doc_id"), rows.column("version"), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([w.mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands.ravel()),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            ], ["doc_id", "version", "n_shingles", "set_a", "set_b", "bands"])
     return run
 
 
@@ -163,11 +163,11 @@ def _links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> Da
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``
+    """Per row of ``documents``: ``doc_id``, ``version`` (the xxhash64 of its text), ``n_shingles``, ``component_id``
     (the smallest doc_id of its group) and ``kept`` (it is that document)."""
     texts = documents.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(
-        _sketch(shingle), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+    sketches = stored(texts.withColumn("version", F.xxhash64("text")).mapInArrow(
+        _sketch(shingle), "doc_id long, version long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("class"), F.first("bands").alias("bands")), "classes")
     banded = classes.select(F.col("class").alias("doc_id"), F.explode("bands").alias("band"))
@@ -179,10 +179,10 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     return sketches.drop("bands").join(classes.drop("bands"), ["set_a", "set_b"], "left") \
         .withColumn("class", F.expr("if(n_shingles > 0 and doc_id is not null, class, null)")) \
         .join(groups.withColumnRenamed("node", "class"), "class", "left") \
-        .select("doc_id", "n_shingles", group.alias("component_id"), (group.eqNullSafe(F.col("doc_id"))).alias("kept"))
+        .select("doc_id", "version", "n_shingles", group.alias("component_id"), (group.eqNullSafe(F.col("doc_id"))).alias("kept"))
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:
     """Groups of documents whose word pairs overlap by 80 % or more."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicate_groups(documents, shingle=2, percent=80)
+    return near_duplicate_groups(documents, shingle=2, percent=80).drop("version")

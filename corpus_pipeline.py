@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.llm.mixing import mixture
+from alertlens.llm.mixing import WORD, mixture
 from alertlens.llm.near_duplicates import near_duplicate_groups
 from alertlens.llm.packing import packed_sequences
 from alertlens.llm.quality_classifier import fitted, scored
@@ -29,8 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    gone = near_duplicate_groups(docs, shingle=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = near_duplicate_groups(docs, shingle=5, percent=80).where("not kept").select(
+        F.col("doc_id").alias("gone_id"), "version")
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["version"]), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +43,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of words."""
+    """Repeat or leave out documents until each source has its share of words.
+    Rows alike in id, source and size get the same number of copies."""
     copies = mixture(docs, weights=(5, 2, 1), most_copies=3).where("copies > 0") \
-        .select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .select(docs.columns)
+        .select("doc_id", "source", "size", "copies").distinct()
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long")
+    alike = docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"]) & (size == copies["size"])
+    return docs.join(copies, alike).select(*(docs[c] for c in docs.columns), F.explode(
+        F.sequence(F.lit(1), copies["copies"])).alias("copy_number")).drop("copy_number")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
