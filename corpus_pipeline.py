@@ -8,7 +8,7 @@ folder named by ``spark.checkpoint.dir`` and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.llm.mixing import WORD, mixture
@@ -21,10 +21,18 @@ from alertlens.llm.substrings import without_repeated_passages
 LEAST_QUALITY = 0.5
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns of these names renamed, and what gives all columns back."""
+    free = "_" * (1 + max(map(len, docs.columns)))
+    renamed = {c: free + c for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(renamed), [F.col(renamed.get(c, c)).alias(c) for c in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fitted(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    docs, columns = _set_aside(docs, "score")
+    return scored(docs, model).where(F.col("score") >= LEAST_QUALITY).select(columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +45,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; drop
     documents of which nothing is left."""
+    docs, columns = _set_aside(docs, "n_words", "n_removed", "_version")
     cut = without_repeated_passages(docs, window=50).where("n_removed = 0 or n_removed < n_words")
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length).select(docs.columns)
+    return cut.withColumn("n_chars", length).select(columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
