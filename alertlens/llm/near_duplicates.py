@@ -162,9 +162,9 @@ def _links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> Da
     return links.where("b is not null").unionByName(crossed).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``version`` (the xxhash64 of its text), ``n_shingles``, ``component_id``
-    (the smallest doc_id of its group) and ``kept`` (it is that document)."""
+def near_duplicate_versions(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicate_groups`` with ``version``, the xxhash64 of each row's
+    text, which tells rows that share a doc_id apart."""
     texts = documents.select("doc_id", "text")
     sketches = stored(texts.withColumn("version", F.xxhash64("text")).mapInArrow(
         _sketch(shingle), "doc_id long, version long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
@@ -182,7 +182,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
         .select("doc_id", "version", "n_shingles", group.alias("component_id"), (group.eqNullSafe(F.col("doc_id"))).alias("kept"))
 
 
+def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``
+    (the smallest doc_id of its group) and ``kept`` (it is that document)."""
+    return near_duplicate_versions(documents, shingle, percent).drop("version")
+
+
 def near_duplicates(spark, folder: str) -> DataFrame:
     """Groups of documents whose word pairs overlap by 80 % or more."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicate_groups(documents, shingle=2, percent=80).drop("version")
+    return near_duplicate_groups(documents, shingle=2, percent=80)

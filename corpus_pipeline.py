@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.llm.mixing import WORD, mixture
-from alertlens.llm.near_duplicates import near_duplicate_groups
+from alertlens.llm.near_duplicates import near_duplicate_versions
 from alertlens.llm.packing import packed_sequences
 from alertlens.llm.quality_classifier import fitted, scored
 from alertlens.llm.storage import stored
@@ -37,7 +37,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    gone = near_duplicate_groups(docs, shingle=5, percent=80).where("not kept").select(
+    gone = near_duplicate_versions(docs, shingle=5, percent=80).where("not kept").select(
         F.col("doc_id").alias("gone_id"), "version")
     return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["version"]), "left_anti")
 
