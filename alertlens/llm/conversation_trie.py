@@ -92,7 +92,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
         F.min("conv_id").alias("first"), F.count("*").alias("weight"), F.first("depth").alias("length"),
         F.first(F.col("before") + F.col("words")).alias("total"))
     shared = prefixes.join(sequences.withColumnRenamed("node", "end"), F.col("conv_id") == F.col("first")).drop("conv_id")
-    leaves = sequences.join(shared.where("depth < length").select("node"), "node", "left_anti").select(
+    leaves = sequences.join(shared.where("depth < length").select("node").distinct(), "node", "left_anti").select(
         F.col("first").alias("conv_id"), F.lit(1).alias("leaf"))
 
     owners = stored(shared.groupBy("node").agg(F.min(F.struct("first", "depth", "before")).alias("owner")), "owners")

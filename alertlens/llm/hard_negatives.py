@@ -130,24 +130,26 @@ def _searched(same_label: bool, most: int):
     return run
 
 
-def _first(anchors: DataFrame, rows: DataFrame, lane: str, same_label: bool, most: int) -> DataFrame:
-    """The first ``most`` rows for each anchor and band, searched lane by lane."""
-    def parts(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy("lane").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
-
+def _first(anchors: DataFrame, rows: DataFrame, same_label: bool, most: int) -> DataFrame:
+    """The first ``most`` rows for each anchor and band."""
     def part(column: str, of: str):
         return F.pmod(F.xxhash64(column), of).cast("int")
 
     def each(of: str):
         return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
 
-    anchors = anchors.withColumn("lane", F.expr(lane.replace("label", "anchor_label")))
-    rows = rows.withColumn("lane", F.expr(lane))
-    sizes = parts(anchors, "anchor_parts").join(parts(rows, "row_parts"), "lane")
-    left = anchors.join(sizes, "lane").withColumn("a", part("anchor_id", "anchor_parts")).withColumn("r", each("row_parts"))
-    right = rows.join(sizes, "lane").withColumn("r", part("vec_id", "row_parts")).withColumn("a", each("anchor_parts"))
-    found = left.drop("anchor_parts", "row_parts").groupBy("lane", "a", "r").cogroup(
-        right.drop("anchor_parts", "row_parts").groupBy("lane", "a", "r")).applyInArrow(_searched(same_label, most), FOUND)
+    parts = F.ceil(F.count("*") / PART).cast("int")
+    if same_label:  # an anchor only meets its own label's rows
+        left, right = anchors.withColumn("lane", F.col("anchor_label")), rows.withColumn("lane", F.col("label"))
+        sizes = left.groupBy("lane").agg(parts.alias("anchor_parts")).join(right.groupBy("lane").agg(parts.alias("row_parts")), "lane")
+        left, right, keys = left.join(sizes, "lane"), right.join(sizes, "lane"), ["lane", "a", "r"]
+    else:
+        sizes = {"anchor_parts": F.lit(anchors.agg(parts).first()[0]), "row_parts": F.lit(rows.agg(parts).first()[0])}
+        left, right, keys = anchors.withColumns(sizes), rows.withColumns(sizes), ["a", "r"]
+    left = left.withColumn("a", part("anchor_id", "anchor_parts")).withColumn("r", each("row_parts"))
+    right = right.withColumn("r", part("vec_id", "row_parts")).withColumn("a", each("anchor_parts"))
+    found = left.drop("anchor_parts", "row_parts").groupBy(*keys).cogroup(
+        right.drop("anchor_parts", "row_parts").groupBy(*keys)).applyInArrow(_searched(same_label, most), FOUND)
     order = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
@@ -177,14 +179,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
     anchors = rows.where(is_anchor).select(F.col("vec_id").alias("anchor_id"), F.col("label").alias("anchor_label"),
                                            F.col("vector").alias("anchor"))
     anywhere = {"low": F.array(F.lit(float("-inf"))), "high": F.array(F.lit(float("inf")))}
-    near = stored(_first(anchors.withColumns(anywhere), rows, "label", True, positives), "positives")
+    near = stored(_first(anchors.withColumns(anywhere), rows, True, positives), "positives")
 
     def limit(share: int):
         return F.transform("near", lambda p: p["score"] * share / 100)
 
     bands = near.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))
     asked = anchors.join(bands, "anchor_id").withColumns({"low": limit(percent[0]), "high": limit(percent[1])}).drop("near")
-    found = _first(asked, rows, "0", False, negatives)
+    found = _first(asked, rows, False, negatives)
     kinds = near.select("anchor_id", (F.col("rank") - 1).alias("band"), F.col("vec_id").alias("positive_id"),
                         F.col("score").alias("positive_score"))
     return found.join(kinds, ["anchor_id", "band"]).select(
