@@ -6,6 +6,7 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -15,11 +16,16 @@ VOCABULARY = "word_bpe_49k.json"
 
 #: How that vocabulary splits lower-cased text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: The same for words of printable ASCII and Latin-1 letters, which are in normal form.
-_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_SIMPLE_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
-#: Words and pieces that a worker remembers (about 200 bytes each); it keeps them between tasks.
-REMEMBERED = 200_000
+#: The same for texts of printable ASCII, Latin-1 letters and white space, which are in normal form.
+_SIMPLE_PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\s0-9a-zß-öø-ÿ]+")
+_OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
+_SPACE = re.compile(r"[\t-\r ]")
+#: Pieces, and words of other texts, that a worker remembers (about 200 bytes each); it keeps them between tasks.
+REMEMBERED = 300_000
+#: Longer ones, in characters or bytes, are encoded each time.
+LONGEST_REMEMBERED = 60
+#: Characters that are split up at a time.
+STRETCH = 1 << 20
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -35,6 +41,8 @@ class _Memory(dict):
         self.compute, self.older = compute, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -43,12 +51,22 @@ class _Memory(dict):
         return value
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """A long text in parts that end before white space."""
+    at = 0
+    while len(text) - at > STRETCH and (space := _SPACE.search(text, at + STRETCH)):
+        yield text[at:space.start()]
+        at = space.start()
+    yield text[at:] if at else text
+
+
 class Encoder:
     """Ids of texts without special tokens.
 
     Where the vocabulary drops white space, a text's ids are those of its
-    words in turn, so each word's ids are remembered and only new words are
-    encoded; any other vocabulary encodes whole texts."""
+    pieces in turn, so each piece's ids are remembered and only new ones are
+    encoded. Texts with characters that may need normalising go word by word.
+    Any other vocabulary encodes whole texts."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -70,11 +88,19 @@ class Encoder:
 
     def _of_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isalpha():
-            return self._pieces[text.lower()]
-        if not _SIMPLE.fullmatch(text) or "<|" in text:
+        if _OTHER.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join([self._pieces[p] for p in _SIMPLE_PIECES.findall(text.lower())])
+        return self._of_simple(text)
+
+    def _of_simple(self, text: str) -> bytes:
+        pieces = self._pieces
+        return b"".join([pieces[p] for p in _SIMPLE_PIECES.findall(text.lower())])
+
+    def _of_stretch(self, text: str) -> bytes:
+        if not _OTHER.search(text):
+            return self._of_simple(text)
+        words = self._words
+        return b"".join([words[x] for x in text.encode().split()])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for null."""
@@ -82,8 +108,7 @@ class Encoder:
             return np.zeros(0, np.uint32)
         if not self.by_word:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = self._words
-        return np.frombuffer(b"".join([words[x] for x in text.encode().split()]), "<u4")
+        return np.frombuffer(b"".join(map(self._of_stretch, _stretches(text))), "<u4")
 
 
 @cache

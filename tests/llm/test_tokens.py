@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from alertlens.llm import tokens
 from alertlens.llm.packing import BestFit, packed_sequences
 from alertlens.llm.token_shards import Shard, read_token_shards, write_shard, write_token_shards
 from alertlens.llm.tokens import Encoder
@@ -27,6 +28,16 @@ def test_ids_equal_those_of_whole_texts(spark, data_root, tokenizer_file):
         assert own.encode(text).tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_long_texts_and_words_take_no_lasting_memory(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokens, "STRETCH", 50)
+    own, whole = Encoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    draw = random.Random(3)
+    word = lambda n: "".join(draw.choices("abcdé'7!", k=n))
+    for text in (" ".join(word(9) for _ in range(400)), "  ".join(word(5000) for _ in range(40)), "“" + "\n".join(word(300) for _ in range(40))):
+        assert own.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert max(map(len, [*own._pieces, *own._words])) <= tokens.LONGEST_REMEMBERED
+
+
 def test_packing_covers_all_ids_without_gaps(spark, data_root, tokenizer_file):
     rows, own = texts(spark, data_root), Encoder(tokenizer_file)
     frame = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, offset int").repartition(2)
