@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from alertlens.functions.geo import cell, is_located
 from alertlens.functions.time import bucket_start
+from alertlens.operators.incidents import merge_reports
 from alertlens.operators.index import compact
 from alertlens.sources.tables import read_table
 
@@ -79,3 +80,10 @@ def incident_bursts(spark: SparkSession, folder: str, gap_minutes: int = 30,
         F.min("first").alias("burst_start"), F.max("last").alias("burst_end"), F.sum("n").alias("n"),
         F.count("prediction").alias("n_classes"), most["prediction"].alias("top_class")) \
         .filter(F.col("n") >= min_size).drop("burst")
+
+
+def merge_incident_reports(spark: SparkSession, folder: str, metres: float = 500.0, minutes: int = 60) -> DataFrame:
+    """Incidents instead of alerts: located documents of one class that links of
+    at most ``metres`` and ``minutes`` connect, as one row each."""
+    docs = _documents(spark, folder, "created_at", "lat", "lng", "prediction")
+    return merge_reports(docs.filter(F.coalesce(is_located(F.col("lat"), F.col("lng")), F.lit(True))), metres, minutes)
