@@ -9,7 +9,8 @@ or index the alert topic continuously with a saved model:
     python -m alertlens.cli index --tables /data/landed --model /shared/models/incident \\
         --servers broker:9092 --out /shared/index
 
-``--master`` and ``--checkpoint-dir`` set the session's master and shared
+With ``--pages FOLDER`` it also publishes the messages of search pages that
+land there. ``--master`` and ``--checkpoint-dir`` set the session's master and shared
 folder; on a cluster pass them through spark-submit instead.
 """
 
@@ -39,11 +40,17 @@ def jobs() -> dict:
 def _index(spark, args) -> None:
     from alertlens.operators.model import load
     from alertlens.sources.bus import stream_kafka, stream_landed
-    from alertlens.streaming.jobs import start_indexing
-    records = stream_kafka(spark, args.servers) if args.servers else stream_landed(spark, args.records)
+    from alertlens.sources.pages import stream_pages
+    from alertlens.streaming.jobs import start_collecting_and_indexing, start_indexing
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    for query in start_indexing(records, geo.gazetteer(spark, args.tables), load(args.model), args.out,
-                                f"{args.out}/checkpoints", args.nodes, trigger):
+    places, model, checkpoints = geo.gazetteer(spark, args.tables), load(args.model), f"{args.out}/checkpoints"
+    if args.pages:
+        queries = start_collecting_and_indexing(stream_pages(spark, args.pages), places, model, args.out, checkpoints,
+                                                args.servers, args.nodes, trigger)
+    else:
+        records = stream_kafka(spark, args.servers) if args.servers else stream_landed(spark, args.records)
+        queries = start_indexing(records, places, model, args.out, checkpoints, args.nodes, trigger)
+    for query in queries:
         query.awaitTermination()
 
 
@@ -59,9 +66,9 @@ def main(argv: list[str] | None = None) -> None:
     service = sub.add_parser("index", help="turn the alert topic into index documents until stopped")
     service.add_argument("--tables", required=True, help="folder holding the gazetteer")
     service.add_argument("--model", required=True, help="folder of the saved classifier")
-    topic = service.add_mutually_exclusive_group(required=True)
-    topic.add_argument("--servers", help="Kafka servers to read the topic from")
-    topic.add_argument("--records", help="folder in which bus records land")
+    service.add_argument("--servers", help="Kafka servers that hold the topic")
+    service.add_argument("--records", help="folder in which bus records land, instead of Kafka")
+    service.add_argument("--pages", help="folder in which search pages land (JSON lines); their messages are published to the topic first")
     service.add_argument("--out", required=True, help="shared folder for bulk files, records set aside and the progress made")
     service.add_argument("--nodes", help="send documents to this index instead of bulk files")
     service.add_argument("--every", default="180 seconds", help="time between batches")
@@ -69,8 +76,15 @@ def main(argv: list[str] | None = None) -> None:
     for command in (run, service):
         command.add_argument("--master")
         command.add_argument("--checkpoint-dir")
+    sub.add_parser("mapping", help="print the index's field types, to apply when it is created")
     args = parser.parse_args(argv)
 
+    if args.command == "mapping":
+        from alertlens.sinks.bulk import index_mapping
+        print(index_mapping())
+        return
+    if args.command == "index" and (bool(args.records) == bool(args.servers or args.pages)):
+        parser.error("index needs --servers, --records or --pages, and --records alone")
     if args.command == "list":
         for name, fn in sorted(jobs().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")

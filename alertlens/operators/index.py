@@ -11,11 +11,11 @@ from alertlens.functions.time import parse_iso_utc
 from alertlens.schemas import INDEX_DOCUMENT_COLUMNS, INDEXED_DOCUMENT_COLUMNS
 
 
-def to_documents(scored: DataFrame) -> DataFrame:
+def to_documents(scored: DataFrame, keep: list[str] = []) -> DataFrame:
     """The seven-field document with the index's types: id bigint (rows whose
     id is not all digits or beyond a bigint are left out), created_at parsed
     (null when unreadable), doubles kept, geo [lng, lat] as floats and the
-    class name as prediction."""
+    class name as prediction. Columns named in ``keep`` follow as they are."""
     id_ok = F.col("id").rlike("^[0-9]+\\z") & F.col("id").try_cast("bigint").isNotNull()
     return scored.filter(id_ok).select(
         F.col("id").try_cast("bigint").alias("id"),
@@ -24,7 +24,7 @@ def to_documents(scored: DataFrame) -> DataFrame:
         F.col("lng").cast("double").alias("lng"),
         F.col("Tweet"),
         geo_point(F.col("lat"), F.col("lng")).alias("geo"),
-        class_name(F.col("prediction")).alias("prediction"))
+        class_name(F.col("prediction")).alias("prediction"), *keep)
 
 
 def compact(indexed: DataFrame, columns: list[str] = INDEXED_DOCUMENT_COLUMNS) -> DataFrame:

@@ -3,7 +3,6 @@ continuous indexing, on rows made up here or against plain Python."""
 
 from __future__ import annotations
 
-import json
 import random
 import tempfile
 from collections import Counter, defaultdict
@@ -17,6 +16,7 @@ from alertlens.operators import model as M
 from alertlens.operators.fuzzy import canonical_key, fuzzy_geocode
 from alertlens.operators.geocode import geocode
 from alertlens.plans import geo, index, model, training, wire
+from alertlens.streaming.jobs import indexed_documents
 
 
 @pytest.fixture(scope="module")
@@ -143,7 +143,6 @@ def test_topic_is_indexed_once_from_the_command_line(spark, odd):
         wire.wire(spark, odd).filter(half).write.mode("append").parquet(f"{base}/bus")
         cli.main(["index", "--tables", odd, "--model", f"{base}/model", "--records", f"{base}/bus",
                   "--out", f"{base}/out", "--once"])
-    lines = [json.loads(r.value) for r in spark.read.text(f"{base}/out/bulk/*/*").collect()]
-    ids = [x["index"]["_id"] for x in lines if "index" in x]
-    want = {str(r.id) for r in index.backfill_documents(spark, odd, fitted).collect()}
-    assert len(ids) == len(set(ids)) and set(ids) == want
+    got = indexed_documents(spark, f"{base}/out").select("id", "created_at", "Tweet").collect()
+    want = index.backfill_documents(spark, odd, fitted).select("id", "created_at", "Tweet").collect()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
