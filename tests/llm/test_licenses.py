@@ -40,6 +40,37 @@ def test_file_headers_of_the_gpl(spark):
     assert got[3][0] == "lgpl" and got[4] == ("", 0)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction"""
+WORDINGS = [
+    (MIT, "mit"),
+    ("""The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+    file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/""", "mpl-1.1"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("""Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+    accompanying documentation covered by this license""", "boost"),
+    ("Distributed under the Boost Software License, Version 1.0.", "boost"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, study", "ofl"),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1.", "ofl"),
+    (GPL_3.replace("GNU General", "GNU Affero General"), "agpl-3"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "cc-by-nc-sa"),
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("CC BY-NC-SA 4.0", "cc-by-nc,cc-by-nc-sa"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2"),
+    ("# SPDX-License-Identifier: MIT", "mit"),
+    ("""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    with the License.""", "apache-2"),
+    (MIT + "\nSPDX-License-Identifier: Apache-2.0", "apache-2,mit"),
+    ("you may not use this file except in compliance with the License", ""),
+]
+
+
+def test_similar_licences_are_told_apart(spark):
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(WORDINGS)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licence_notices(frame).collect()} == {i: x for i, (_, x) in enumerate(WORDINGS)}
+
+
 def test_counted_phrases_equal_a_plain_search(spark, data_root):
     stored = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text").collect()
     texts = TEXTS + [r.text for r in stored]
