@@ -15,7 +15,8 @@ parts of at most ``PART`` rows and ``PART`` queries, so neither a common
 vector nor a large query set fills a task.
 
 Vectors that are null, all zeros, of another length than most, or that hold a
-null or non-finite value take no part. Equal scores go by the smaller vec_id.
+null or non-finite value take no part. Of rows that share a vec_id, the first by its vector counts.
+Equal scores go by the smaller vec_id.
 """
 
 from __future__ import annotations
@@ -157,13 +158,13 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = 20, recall: flo
     """The nearest other rows of each row of ``vectors`` (vec_id, embedding)
     that meets the condition ``is_query``: query_id, rank, vec_id and score."""
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
-        "vec_id is not null and vector is not null and size(vector) > 1 and exists(vector, x -> x <> 0) "
+        "vec_id is not null and vector is not null and size(vector) > 0 and exists(vector, x -> x <> 0) "
         "and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not lengths:
         return empty
-    usable = usable.where(F.size("vector") == lengths[0].n)
+    usable = usable.where(F.size("vector") == lengths[0].n).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     sample = np.array([r.vector for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()])
     index = _fitted(sample, lengths[0]["count"], neighbours, recall)
     rows = stored(usable.mapInArrow(_cells(index), "vec_id long, vector array<double>, a int, b int"), "cells")

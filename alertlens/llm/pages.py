@@ -7,7 +7,11 @@ any depth needs no recursion. Blocks stand on lines of their own, paragraphs
 and headings between blank lines; list items get a bullet or number and
 indented lines; table cells are aligned in columns; white space counts only in
 preformatted text. Scripts, styles, titles and whatever is hidden by
-attribute or inline style stay out; all other text comes out. The tags of the
+attribute or inline style stay out, but for visible parts of elements whose
+visibility is off; all other text comes out. Cells that span columns or rows
+keep later cells in their columns. Padding and indentation are bounded, so a
+text stays in proportion to its page; very wide cells and very deep quotes
+lose their alignment, never their text. The tags of the
 head count for nothing: all that may stand in a head is hidden by itself, and
 anything else ends the head and belongs to the page, as in browsers.
 
@@ -53,22 +57,30 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(
     r"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+"
     r"(?:\"([^\"]*+)\"|'([^']*+)'|([^ \t\n\r\f>\"'][^ \t\n\r\f>]*+))?+)?+")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_GONE = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
+#: Characters up to which a cell widens its column, columns that a cell spans at most, and levels of indentation.
+WIDEST, MOST_COLUMNS, DEEPEST = 30, 100, 20
+INDENTED = {"li", "dd", "blockquote"}
+
 
 class Element:
-    __slots__ = ("tag", "hidden", "lines", "text", "cells", "rows", "number", "pre", "gap")
+    __slots__ = ("tag", "hidden", "lines", "text", "cells", "rows", "number", "pre", "gap", "level", "span", "outside")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool = False):
+    def __init__(self, tag: str, parent: Element | None, hidden: bool = False, span: tuple[int, int] = (1, 1), outside: bool = True):
         self.tag = tag
         self.hidden = hidden or tag in HIDDEN or (parent is not None and parent.hidden)
         self.pre = tag == "pre" or (parent is not None and parent.pre)
         self.lines: list[str] = []
         self.text: list[str] = []
-        self.cells: list[str] = []
-        self.rows: list[list[str]] = []
+        self.cells: list[tuple[str, int, int]] = []  # text, columns and rows
+        self.rows: list[list[tuple[str, int, int]]] = []
         self.number, self.gap = 0, False
+        self.level = (parent.level if parent else 0) + (tag in INDENTED)
+        self.span = span
+        self.outside = outside  # whether text was visible before the element
 
     def end_line(self) -> None:
         """Turn running text into lines."""
@@ -81,22 +93,48 @@ class Element:
     def add(self, lines: list[str], spaced: bool) -> None:
         if self.lines and (spaced or self.gap) and lines and self.lines[-1]:
             self.lines.append("")
-        self.lines += lines
+        if self.lines:
+            self.lines += lines
+        else:
+            self.lines = lines
         if lines:
             self.gap = spaced
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell.split("\n")))
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> list[str]:
+    """The lines of a table. A line's padding is bounded by the cells it holds."""
+    placed, taken, widths = [], {}, []
+    for number, row in enumerate(rows):
+        column, cells = 0, []
+        for text, columns, deep in row:
+            while taken.get(column, 0) > number:  # a cell from above
+                column += 1
+            parts = text.split("\n")
+            cells.append((column, parts))
+            widths += [0] * (column + columns - len(widths))
+            if columns == 1:
+                widths[column] = max(widths[column], *(len(x) for x in parts if len(x) <= WIDEST), 0)
+            if deep > 1:
+                taken.update(dict.fromkeys(range(column, column + columns), number + deep))
+            column += columns
+        placed.append(cells)
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + width + 2)
     out = []
-    for row in rows:
-        parts = [cell.split("\n") for cell in row]
-        for i in range(max(map(len, parts), default=0)):
-            out.append("  ".join((p[i] if i < len(p) else "").ljust(n) for p, n in zip(parts, widths)).rstrip())
+    for cells in placed:
+        lines = [[] for _ in range(max((len(parts) for _, parts in cells), default=0))]
+        for column, parts in cells:
+            for line, part in zip(lines, parts):
+                line.append((column, part))
+        for line in lines:
+            text, length, room = [], 0, (WIDEST + 2) * (len(line) + 2)
+            for column, part in line:
+                if part:
+                    pad = min(starts[column] - length, room) if starts[column] > length else 2 * bool(length)
+                    text += [" " * pad, part]
+                    length, room = length + pad + len(part), room - pad
+            out.append("".join(text))
     return out
 
 
@@ -107,7 +145,7 @@ def _close(element: Element, parent: Element) -> None:
     if element.hidden:
         return
     if tag in ("td", "th"):
-        parent.cells.append("\n".join(element.lines))
+        parent.cells.append(("\n".join(element.lines), *element.span))
         return
     if element.cells:  # cells outside a row form one
         element.rows.append(element.cells)
@@ -122,36 +160,60 @@ def _close(element: Element, parent: Element) -> None:
     if tag == "li":
         parent.number += 1
         mark = f"{parent.number}. " if parent.tag == "ol" else "- "
-        lines = [(mark if i == 0 else " " * len(mark)) + x if x or i == 0 else x for i, x in enumerate(lines or [""])]
-    elif tag in ("dd", "blockquote"):
+        if element.level > DEEPEST:
+            lines = lines or [""]
+            lines[0] = mark + lines[0]
+        else:
+            lines = [(mark if i == 0 else " " * len(mark)) + x if x or i == 0 else x for i, x in enumerate(lines or [""])]
+    elif tag in INDENTED and element.level <= DEEPEST:
         lines = ["  " + x if x else x for x in lines]
     parent.end_line()
     parent.add(lines, tag in SPACED and not (tag in ("ul", "ol") and parent.tag == "li"))
 
 
-def _hidden(tag: str, attributes: str) -> bool:
-    if "hidden" not in attributes.lower() and "none" not in attributes.lower() and "collapse" not in attributes.lower():
-        return False
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    return "hidden" in found or bool(_UNSEEN.search(unescape(found.get("style", ""))))
+def _attributes(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(text):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
+
+
+def _shown(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all in it, and the visibility it sets."""
+    plain = attributes.lower()
+    if "hidden" not in plain and "style" not in plain:
+        return False, None
+    found = _attributes(attributes)
+    style = unescape(found.get("style", ""))
+    visibility = _VISIBILITY.findall(style)
+    return "hidden" in found or bool(_GONE.search(style)), visibility[-1].lower() == "visible" if visibility else None
+
+
+def _span(attributes: str) -> tuple[int, int]:
+    if "span" not in attributes.lower():
+        return 1, 1
+    found = _attributes(attributes)
+    columns, rows = (int(n) if n.isascii() and n.isdigit() and len(n) < 9 else 1 for n in (found.get("colspan", ""), found.get("rowspan", "")))
+    return min(max(columns, 1), MOST_COLUMNS), rows or 65534  # no rows: all that follow
 
 
 def visible_text(html: str | None) -> str | None:
     """The text that a reader of the page sees."""
     if html is None:
         return None
-    blocks, inline = [Element("html", None)], [[]]  # open blocks; the open inline elements in each, with what they hide
-    hiding, opened = 0, Counter()
+    blocks, inline = [Element("html", None)], [[]]  # open blocks; the open inline elements in each: tag, what it hides, visibility before it
+    hiding, visible, opened = 0, True, Counter()
 
     def say(text: str) -> None:
-        if text and not hiding and not blocks[-1].hidden:
+        if text and visible and not hiding and not blocks[-1].hidden:
             text = unescape(text)
             blocks[-1].text.append(text if blocks[-1].pre else _SPACE.sub(" ", text))
 
     def close_block() -> None:
-        nonlocal hiding
-        hiding -= sum(h for _, h in inline.pop())
+        nonlocal hiding, visible
+        hiding -= sum(h for _, h, _ in inline.pop())
         element = blocks.pop()
+        visible = element.outside
         opened[element.tag] -= 1
         _close(element, blocks[-1])
 
@@ -192,7 +254,9 @@ def visible_text(html: str | None) -> str | None:
             else:
                 for i in range(len(inline[-1]) - 1, -1, -1):
                     if inline[-1][i][0] == tag:
-                        hiding -= inline[-1].pop(i)[1]
+                        _, hides, before = inline[-1].pop(i)
+                        hiding -= hides
+                        visible = visible if before is None else before
                         break
             continue
         if tag in IMPLIED:
@@ -206,20 +270,22 @@ def visible_text(html: str | None) -> str | None:
                 blocks[-1].end_line()
                 blocks[-1].gap = True
             continue
-        hidden = _hidden(tag, attributes)
+        hidden, visibility = _shown(attributes)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
-            if tag == "textarea" and not hidden:
+            if tag == "textarea" and not hidden and visibility is not False:
                 say(html[at:end.start() if end else size])
             close = html.find(">", end.start()) if end else -1
             at = close + 1 if close >= 0 else size
         elif tag in BLOCKS or tag in HIDDEN:
-            blocks.append(Element(tag, blocks[-1], hidden or hiding > 0))
+            blocks.append(Element(tag, blocks[-1], hidden or hiding > 0, _span(attributes) if tag in ("td", "th") else (1, 1), visible))
             inline.append([])
             opened[tag] += 1
+            visible = visible if visibility is None else visibility
         else:
-            inline[-1].append((tag, int(hidden)))
+            inline[-1].append((tag, int(hidden), None if visibility is None else visible))
             hiding += hidden
+            visible = visible if visibility is None else visibility
     while len(blocks) > 1:
         close_block()
     blocks[0].end_line()

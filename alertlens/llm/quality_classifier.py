@@ -9,7 +9,9 @@ logistic curve fitted on labelled texts that the dictionaries haven't seen.
 Fitting reads at most ``SAMPLE`` labelled texts of each class, of at most
 ``LONGEST`` characters each: enough to fill the dictionaries. Scoring reads
 whole texts. An empty or null text has no difference and gets the curve's
-value there. Without labelled texts of both classes all scores are 0.5.
+value there. A few labelled texts give a poor model, but a model; only where a
+class has none, all scores are 0.5. Label rows that share an id and disagree
+count as bad. Documents without an id can't be labelled, and aren't held out.
 """
 
 from __future__ import annotations
@@ -82,13 +84,13 @@ def fit(labelled: DataFrame) -> QualityModel | None:
         rows = labelled.where((F.col("quality") == quality) & F.length("text").between(1, LONGEST)) \
             .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).select("text").collect()
         texts[quality] = [r.text.encode() for r in rows]
-    if min(map(len, texts.values())) < 20:
+    if not all(texts.values()):
         return None
     try:
         bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, t[::2]).as_bytes() for t in (texts[0], texts[1]))
     except zstandard.ZstdError:  # too little text to train on
         bad, good = (b"\n".join(t[::2])[:DICTIONARY_BYTES] for t in (texts[0], texts[1]))
-    held = [(t.decode(), q) for q in texts for t in texts[q][1::2]]
+    held = [(t.decode(), q) for q in texts for t in texts[q][1::2] or texts[q]]
     x, y = np.array([difference(good, bad, t) for t, _ in held]), np.array([q for _, q in held], float)
     return QualityModel(good, bad, *_curve(x, y))
 
@@ -123,7 +125,7 @@ def fitted(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
 
     The sample is drawn from the labels first, so only its texts are read."""
     usable = labels.where((fold_of(F.col("doc_id")) != 1) & F.col("quality").isin(0, 1)) \
-        .select("doc_id", "quality").dropDuplicates(["doc_id"])
+        .groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * SAMPLE)
              for q in (0, 1)]
     return fit(documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id"))
@@ -134,5 +136,5 @@ def document_quality(spark, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     model = fitted(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored(documents, model).select(
-        "doc_id", (fold_of(F.col("doc_id")) == 1).alias("held_out"), "score",
+        "doc_id", F.coalesce(fold_of(F.col("doc_id")) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Bytes that belong to words: all but space and the control characters 9 to 13.
 SPACED = np.ones(256, dtype=bool)
@@ -87,6 +88,10 @@ def _power(name: str, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
+#: Bytes beyond which a word is hashed by itself.
+LONG_WORD = 256
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     x = x ^ (x >> np.uint64(30))
@@ -102,7 +107,11 @@ def hashes(words: Words) -> np.ndarray:
     n = len(words.data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[words.data] * _power("up", n), out=sums[1:])
-    return mix((sums[words.end] - sums[words.start]) * _power("down", n + 1)[words.start])
+    found = mix((sums[words.end] - sums[words.start]) * _power("down", n + 1)[words.start])
+    # Sums modulo 2^64 can be equal for long words of repeating patterns.
+    for i in np.flatnonzero(words.end - words.start > LONG_WORD):
+        found[i] = xxhash.xxh3_64_intdigest(words.data[words.start[i]:words.end[i]])
+    return found
 
 
 def runs(word_hashes: np.ndarray, n: int) -> np.ndarray:

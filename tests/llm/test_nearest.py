@@ -50,3 +50,9 @@ def test_unusable_and_equal_vectors(spark, monkeypatch):
     assert got == [(0, i + 1, v, 2.0) for i, v in enumerate([1, 2, 3, 4, 5])] + \
         [(20, i + 1, v, 2.0) for i, v in enumerate([0, 1, 2, 3, 4])]
     assert nearest(frame.limit(0), "true").count() == 0
+
+
+def test_repeated_rows_and_single_components(spark):
+    frame = spark.createDataFrame([(i, [float(i)]) for i in (*range(30), *range(30))], "vec_id long, embedding array<double>")
+    got = nearest(frame, "vec_id = 20", 5, recall=1.0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(i + 1, 29 - i, 20.0 * (29 - i)) for i in range(5)]

@@ -27,6 +27,12 @@ PAGES = [
     ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"),
     ("<head><meta charset=utf-8><style>p{}</style>\n text <b>and</b> more<title>no</title>", "text and more"),
     ("<head hidden><link rel=x><noframes>no</noframes><template><p>no</p></template><div>a</div></head>b", "a\nb"),
+    ("<table><tr><td colspan=2>both<td>c<tr><td>aaaa<td>bb<td>dd</table>", "both      c\naaaa  bb  dd"),
+    ("<table><tr><td rowspan=2>two<td>a<tr><td>b<tr><td>x<td>c</table>", "two  a\n     b\nx    c"),
+    ("<table><tr><td>a<td>" + "w" * 50 + "<td>b<tr><td>c<td>d<td>e</table>", "a  " + "w" * 50 + "  b\nc  d  e"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no</div>!", "yes\n!"),
+    ("<i style=visibility:hidden>no <b style=visibility:visible>yes</b> no</i>!", "yes!"),
+    ("<div style='visibility:hidden;display:none'><p style='visibility:visible'>no</p></div>x", "x"),
     ("", ""), (None, None),
 ]
 
@@ -44,6 +50,17 @@ def test_deep_long_and_broken_pages_end_soon():
     assert time.time() - began < 20
 
 
+def test_texts_stay_in_proportion_to_their_pages():
+    spans = "<tr><td rowspan=9999 colspan=100>a" * 30 + "<tr><td>x<td colspan=1000>y<td>z" * 3000
+    cell = "<td>" + "<br>".join("ab" for _ in range(20_000))
+    pages = ["<tr><td>" + "w" * 20_000 + "<tr><td>a<td>b" * 2000, spans, "<td>" + "<td>".join(["word" * 5] * 200) + cell,
+             "<blockquote>x" * 20_000, "<ul><li>x" * 20_000, "<dl><dd>" * 5000 + "a<br>" * 20_000]
+    for page in pages:
+        began = time.time()
+        text = visible_text("<table>" + page if "<t" in page else page)
+        assert len(text) < 25 * len(page) and time.time() - began < 10
+
+
 def test_every_stored_page_has_its_words(spark, data_root):
     rows = page_texts(spark.read.parquet(f"{data_root}/odd/pages.parquet")).collect()
     assert len(rows) == spark.read.parquet(f"{data_root}/odd/pages.parquet").count()

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from alertlens.llm.quality_classifier import document_quality, scored
+from alertlens.llm.quality_classifier import document_quality, fit, scored
 from alertlens.llm.quality_rules import counts, document_rules, judged, posteriors
 
 TEXTS = [None, "", " \n\n", "a b c\na b c\n \n\na b c x", "é ü# *|*\nÉ", "A b.\nA b.\n A b.", "x" * 9000, "a a a a a"]
@@ -28,6 +28,15 @@ def test_scores_without_a_model_and_of_odd_texts(spark, data_root):
     assert document_quality(spark, f"{data_root}/odd").where("score is null or score not between 0 and 1").count() == 0
 
 
+def test_a_few_labels_are_enough_for_a_model(spark):
+    # Made-up texts.
+    good, bad = "the harbor was calm in the morning " * 9, ["$$$ win cash now !!! " * 9, "@@ ## $$ !! " * 9]
+    labelled = spark.createDataFrame([(good, 1), (bad[0], 0), (bad[1], 0)], "text string, quality int")
+    texts = spark.createDataFrame([(1, "the harbor was calm"), (0, "win cash now !!!")], "doc_id int, text string")
+    assert {r.doc_id: r.score > 0.5 for r in scored(texts, fit(labelled)).collect()} == {1: True, 0: False}
+    assert fit(labelled.where("quality = 0")) is None
+
+
 def plain(text):
     text = text or ""
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")

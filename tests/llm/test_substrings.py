@@ -2,8 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
-from alertlens.llm.substrings import without_repeated_passages
+import pyarrow as pa
+
+from alertlens.llm import words as w
+from alertlens.llm.substrings import repeated_passages, without_repeated_passages
 
 SCHEMA = "doc_id long, text string, bucket string, n_words string"
 
@@ -57,3 +61,19 @@ def test_shared_ids_null_ids_and_empty_table(spark):
                  without_repeated_passages(frame).collect())
     assert got == [(0, 25, 0, ""), (1, 25, 0, "p"), (1, 25, 0, "q"), (2, 1, 0, ""), (2, 25, 25, "")]
     assert without_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_patterned_words_keep_their_own_hashes():
+    even, odd = "a", "b"
+    for _ in range(11):  # words whose sums modulo a power of two are equal for any base
+        even, odd = even + odd, odd + even
+    words = w.split(pa.array([f"{even} {odd} {even}"]))
+    first, second, third = w.hashes(words)
+    assert first == third != second
+
+
+def test_digests_are_those_of_the_kept_words(spark, data_root):
+    got = {r.doc_id: tuple(r)[1:] for r in repeated_passages(spark, f"{data_root}/sf0.001").collect()}
+    rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()
+    want = expected([(r.doc_id, r.text) for r in rows], 20)
+    assert got == {d: (n, gone, sha256(" ".join(kept).encode()).hexdigest()) for d, (n, gone, kept) in want.items()}
