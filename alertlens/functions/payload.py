@@ -24,13 +24,15 @@ def parse_alert_json(text: Column) -> Column:
 
     Members of other names are ignored, missing ones are null, and numbers
     given for a string member keep their digits. A value that is not exactly one
-    JSON object gives null: it is read as the only element of an array, since the
-    parser would otherwise ignore what follows the object.
+    JSON object gives null. The parser ignores what follows a value, so the text is
+    read as the first of two elements of an array. The second names a checksum of
+    the text, which shows that the array didn't end inside it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ALERT_JSON),
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"id":"'), mark, F.lit('"}]')), ArrayType(ALERT_JSON),
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                           "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return F.when(text.rlike(r"}\s*\z") & (F.size(parsed) == 1), F.get(parsed, 0))
+    return F.when(text.rlike(r"}\s*\z") & (F.size(parsed) == 2) & (F.get(parsed, 1)["id"] == mark), F.get(parsed, 0))
 
 
 def encode_json(*cols: str) -> Column:

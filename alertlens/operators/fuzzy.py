@@ -14,7 +14,8 @@ the distinct unmatched keys (never over alert rows):
    edits and no name within the distance is missed (an equi-join on pieces,
    so no key is compared with every name);
 4. the candidate with the smallest edit distance relative to length wins,
-   when it is close enough.
+   when it is close enough and holds the same numbers: other digits name
+   another street. If several places are equally near, none wins.
 
 Names that several positions share, or that stand at (0, 0), resolve nothing.
 Resolved keys are joined back to the alerts by key.
@@ -82,6 +83,10 @@ def names_inside(lines: DataFrame, names: DataFrame) -> DataFrame:
             .filter((F.col("_n") == 1) & ~F.col("_unclear")).drop("_n", "_unclear"))
 
 
+def _numbers(canonical: str) -> Column:
+    return F.regexp_extract_all(canonical, F.lit("[0-9]+"), 0)
+
+
 def _edits(length: Column) -> Column:
     """The edits allowed between two texts of which the longer has this length."""
     return F.floor(length * MAX_RELATIVE_DISTANCE + 1e-9).cast("int")
@@ -152,12 +157,12 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     sizes = F.broadcast(names.select(F.length("g_canon").alias("size")).distinct())  # a few numbers
     scored = (line_pieces(rest, sizes).join(name_pieces(names), ["size", "edits", "piece", "part"])
               .withColumn("distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
-              .filter(F.col("distance") <= MAX_RELATIVE_DISTANCE))
-    best = (scored.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("place_key").orderBy("distance", "g_key")))
-        .filter(F.col("_rank") == 1)
-        .select("place_key", F.col("g_key").alias("f_key"), F.col("g_lat").alias("f_lat"),
-                F.col("g_lng").alias("f_lng"), "distance"))
+              .filter((F.col("distance") <= MAX_RELATIVE_DISTANCE) & (_numbers("canon") == _numbers("g_canon"))))
+    nearest = F.rank().over(Window.partitionBy("place_key").orderBy("distance"))
+    best = (scored.withColumn("_rank", nearest).filter(F.col("_rank") == 1).groupBy("place_key").agg(
+        F.min("g_key").alias("f_key"), F.min("g_lat").alias("f_lat"), F.min("g_lng").alias("f_lng"),
+        F.min("distance").alias("distance"), F.count_distinct("g_lat", "g_lng").alias("_places"))
+        .filter("_places = 1").drop("_places"))
 
     resolved = by_canon.join(best, "place_key", "left").select(
         "place_key",

@@ -17,8 +17,8 @@ def values(spark, texts, expression):
 
 def test_only_one_complete_json_object_is_an_alert(spark):
     good = '{"id":"1","text":"a\\nb"}'
-    texts = [good, f" {good}\n", f"{good} junk", f"{good}{good}", f"{good},{good}", "{'id':'1'}", good[:-3], "[]", "1", ""]
-    assert values(spark, texts, lambda t: parse_alert_json(t)["id"]) == ["1", "1"] + [None] * 8
+    texts = [good, f" {good}\n", f"{good} junk", f"{good}{good}", f"{good},{good}", f"{good}] {{}}", f"{good},{{}}] {{}}", "{'id':'1'}", good[:-3], "[]", "1", ""]
+    assert values(spark, texts, lambda t: parse_alert_json(t)["id"]) == ["1", "1"] + [None] * 10
 
 
 def test_a_final_line_feed_is_not_ignored(spark):
@@ -42,5 +42,5 @@ def test_a_half_finished_batch_is_written_anew(spark, tmp_path):
     write(batch, 0)
     write(batch, 0)
     write(batch, 1)
-    assert [(r.batch_id, r["count"]) for r in read_log(spark, root).groupBy("batch_id").count().orderBy("batch_id").collect()] \
+    assert [(r.batch_id, r["count"]) for r in read_log(spark, root, "id long").groupBy("batch_id").count().orderBy("batch_id").collect()] \
         == [(0, 10), (1, 10)]

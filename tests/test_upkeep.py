@@ -93,7 +93,8 @@ def test_every_name_within_the_distance_is_found(spark):
     names = {"harbor street", "old mill on the far side of the long river bend", "elm road"}
     names |= {"".join(pick.choices("abc", k=pick.randint(2, 9))) + pick.choice([" street", " road", "", " lane & bac road"])
               for _ in range(150)}
-    lines = {"hrbor street", "seen off old mill on the far side of the long river bend", "lem road"}
+    lines = {"hrbor street", "seen off old mill on the far side of the long river bend", "lem road", "west 46 street", "maik street"}
+    names |= {"west 45 street", "mair street", "main street"}
     for name in sorted(names) * 4:
         for _ in range(pick.randint(1, 6)):
             at = pick.randrange(len(name) + 1)
@@ -108,9 +109,11 @@ def test_every_name_within_the_distance_is_found(spark):
     pairs = spark.createDataFrame([(r.location,) for r in got.values() if r.method in (None, "fuzzy")], "line string") \
         .select("line", canonical_key(F.col("line")).alias("canon")).filter("canon <> ''") \
         .crossJoin(gazetteer.select("place", canonical_key(F.col("place")).alias("name")))
+    pairs = pairs.filter("regexp_extract_all(canon, '[0-9]+', 0) = regexp_extract_all(name, '[0-9]+', 0)")
     best = pairs.selectExpr("line", "place", "levenshtein(canon, name) / greatest(length(canon), length(name)) as away") \
-        .groupBy("line").agg(F.min(F.struct("away", "place")).alias("best")).collect()
-    want = {r.line: r.best.place if r.best.away <= 0.2 else None for r in best}
+        .groupBy("line", "away").agg(F.collect_list("place").alias("places")).groupBy("line").agg(F.min(F.struct("away", "places")).alias("best")).collect()
+    want = {r.line: r.best.places[0] if r.best.away <= 0.2 and len(r.best.places) == 1 else None for r in best}
+    assert got["west 46 street"].resolved_key is got["maik street"].resolved_key is None
     assert {line: got[line].resolved_key for line in want} == want
     assert sum(x is not None for x in want.values()) > 100
 
