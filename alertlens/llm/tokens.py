@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from operator import attrgetter
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -19,6 +20,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for texts of printable ASCII, Latin-1 letters and white space, which are in normal form.
 _SIMPLE_PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\s0-9a-zß-öø-ÿ]+")
 _OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
+_id = attrgetter("id")
 _SPACE = re.compile(r"[\t-\r ]")
 #: Pieces, and words of other texts, that a worker remembers (about 200 bytes each); it keeps them between tasks.
 REMEMBERED = 300_000
@@ -83,8 +85,8 @@ class Encoder:
         self._pieces, self._words = _Memory(self._of_piece), _Memory(self._of_word)
 
     def _of_piece(self, piece: str) -> bytes:
-        ids = [t.id for t in self._tokenize(piece if piece.isascii() else piece.translate(self._shown))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        tokens = self._tokenize(piece if piece.isascii() else piece.translate(self._shown))
+        return array("I", map(_id, tokens)).tobytes()
 
     def _of_word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -93,8 +95,7 @@ class Encoder:
         return self._of_simple(text)
 
     def _of_simple(self, text: str) -> bytes:
-        pieces = self._pieces
-        return b"".join([pieces[p] for p in _SIMPLE_PIECES.findall(text.lower())])
+        return b"".join(map(self._pieces.__getitem__, _SIMPLE_PIECES.findall(text.lower())))
 
     def _of_stretch(self, text: str) -> bytes:
         if not _OTHER.search(text):
