@@ -19,9 +19,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from alertlens.plans import dashboard, geo, index, model, pages, text, training, wire
+from alertlens.plans import dashboard, geo, index, model, pages, selection, text, training, wire
 
-MODULES = [wire, text, geo, training, model, index, dashboard, pages]
+MODULES = [wire, text, geo, training, model, selection, index, dashboard, pages]
 
 
 def jobs() -> dict:

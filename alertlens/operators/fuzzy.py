@@ -83,11 +83,12 @@ def names_inside(lines: DataFrame, names: DataFrame) -> DataFrame:
             .filter((F.col("_n") == 1) & ~F.col("_unclear")).drop("_n", "_unclear"))
 
 
-def _numbers(canonical: str) -> Column:
+def numbers(canonical: str) -> Column:
+    """The numbers in a name; other numbers mean another place."""
     return F.regexp_extract_all(canonical, F.lit("[0-9]+"), 0)
 
 
-def _edits(length: Column) -> Column:
+def allowed_edits(length: Column) -> Column:
     """The edits allowed between two texts of which the longer has this length."""
     return F.floor(length * MAX_RELATIVE_DISTANCE + 1e-9).cast("int")
 
@@ -103,7 +104,7 @@ def name_pieces(names: DataFrame) -> DataFrame:
     longest_line = F.floor(F.col("size") / (1 - MAX_RELATIVE_DISTANCE) + 1e-9)
     start, end = _piece_start(F.col("piece")), _piece_start(F.col("piece") + 1)
     return (names.withColumn("size", F.length("g_canon"))
-            .withColumn("edits", F.explode(F.sequence(_edits(F.col("size")), _edits(longest_line))))
+            .withColumn("edits", F.explode(F.sequence(allowed_edits(F.col("size")), allowed_edits(longest_line))))
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
             .withColumn("part", F.substring("g_canon", start + 1, end - start)))
 
@@ -123,7 +124,7 @@ def line_pieces(lines: DataFrame, sizes: DataFrame) -> DataFrame:
                 F.ceil(length * (1 - MAX_RELATIVE_DISTANCE) - 1e-9).cast("int"),
                 F.floor(length / (1 - MAX_RELATIVE_DISTANCE) + 1e-9).cast("int"))))
             .join(sizes, "size")
-            .withColumn("edits", _edits(F.greatest(length, F.col("size"))))
+            .withColumn("edits", allowed_edits(F.greatest(length, F.col("size"))))
             .withColumn("piece", F.explode(F.sequence(F.lit(0), edits)))
             .filter(first <= last)
             .withColumn("at", F.explode(F.sequence(first, last)))
@@ -157,7 +158,7 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     sizes = F.broadcast(names.select(F.length("g_canon").alias("size")).distinct())  # a few numbers
     scored = (line_pieces(rest, sizes).join(name_pieces(names), ["size", "edits", "piece", "part"])
               .withColumn("distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
-              .filter((F.col("distance") <= MAX_RELATIVE_DISTANCE) & (_numbers("canon") == _numbers("g_canon"))))
+              .filter((F.col("distance") <= MAX_RELATIVE_DISTANCE) & (numbers("canon") == numbers("g_canon"))))
     nearest = F.rank().over(Window.partitionBy("place_key").orderBy("distance"))
     best = (scored.withColumn("_rank", nearest).filter(F.col("_rank") == 1).groupBy("place_key").agg(
         F.min("g_key").alias("f_key"), F.min("g_lat").alias("f_lat"), F.min("g_lng").alias("f_lng"),

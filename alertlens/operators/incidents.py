@@ -14,23 +14,16 @@ formed to find them:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertlens.functions.geo import EARTH_RADIUS_M, distance_m
+from alertlens.functions.geo import distance_m, globe_position
 from alertlens.operators.components import components
 from alertlens.sinks.interim import stored
 
 AXES = ("x", "y", "z")
 
 
-def _position(lat: Column, lng: Column) -> dict[str, Column]:
-    """Metres from the globe's centre, so that no border or pole is special."""
-    lat, lng = F.radians(lat), F.radians(lng)
-    return {"x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lng), "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lng),
-            "z": EARTH_RADIUS_M * F.sin(lat)}
-
-
 def merge_reports(reports: DataFrame, metres: float = 500.0, minutes: int = 60) -> DataFrame:
     """One row per incident among ``reports`` (id, created_at, lat, lng and
     prediction): incident_id (its smallest id), prediction, first_at, last_at
@@ -40,7 +33,7 @@ def merge_reports(reports: DataFrame, metres: float = 500.0, minutes: int = 60)
     Repeated rows of an id count as reports each."""
     limit, within = minutes * 60_000_000, metres * 0.9999 / 3 ** 0.5
     complete = F.col("created_at").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("prediction").isNotNull()
-    placed = reports.where(complete).withColumns({"at": F.unix_micros("created_at"), **_position(F.col("lat"), F.col("lng"))}) \
+    placed = reports.where(complete).withColumns({"at": F.unix_micros("created_at"), **globe_position(F.col("lat"), F.col("lng"))}) \
         .withColumns({"bucket": F.floor(F.col("at") / limit), "cube": F.array(*(F.floor(F.col(a) / within) for a in AXES))})
     places = stored(placed.groupBy("prediction", "cube", "bucket", "lat", "lng", *AXES).agg(
         F.min("id").alias("id"), F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n")), "places")

@@ -1,7 +1,7 @@
 """The five-stage incident classifier: fit, score, save and load.
 
 Tokenizer -> StopWordsRemover -> HashingTF(65,536) -> IDF(minDocFreq=1) ->
-multinomial LogisticRegression (intercept, standardisation, no
+multinomial LogisticRegression (intercept, standardisation, by default no
 regularisation, at most 10 iterations, tolerance 1e-6). Fitting and scoring
 run on the executors; scoring fuses into one projection of the plan, so a
 streaming query applies the same fitted model batch after batch.
@@ -21,6 +21,10 @@ from alertlens.operators.features import hashing_tf, stop_words_remover, tokeniz
 
 PROBABILITY_COLUMNS = ["p_fires", "p_robbery", "p_accident", "p_crime"]
 
+# Working columns of a calibrated model: the regression's own output and each class's calibrated value.
+CALIBRATION_COLUMNS = ["raw_probability", "raw_prediction", *[f"calibrated_{p}" for p in PROBABILITY_COLUMNS],
+                       *[f"share_{p}" for p in PROBABILITY_COLUMNS]]
+
 # Columns of a scored alert: the alert, its split and location, the class
 # probabilities and the predicted class index.
 SCORED_COLUMNS = ["id", "created_at", "text", "location", "Tweet", "lat", "lng", "geocoded",
@@ -28,9 +32,10 @@ SCORED_COLUMNS = ["id", "created_at", "text", "location", "Tweet", "lat", "lng",
 
 
 def incident_pipeline(text_col: str = "Tweet", label_col: str = "label",
-                      max_iter: int = 10) -> Pipeline:
+                      max_iter: int = 10, penalty: float = 0.0) -> Pipeline:
+    """The stages to fit; ``penalty`` weighs the squared coefficients."""
     lr = LogisticRegression(featuresCol="vector", labelCol=label_col, maxIter=max_iter,
-                            regParam=0.0, elasticNetParam=0.0, tol=1e-6,
+                            regParam=penalty, elasticNetParam=0.0, tol=1e-6,
                             fitIntercept=True, standardization=True, family="multinomial")
     return Pipeline(stages=[
         tokenizer(text_col),
@@ -49,11 +54,11 @@ def usable_training_rows(labelled: DataFrame, text_col: str = "Tweet",
             .withColumn("label", label.cast("double")))
 
 
-def fit(rows: DataFrame, text_col: str = "Tweet", label_col: str = "label") -> PipelineModel:
+def fit(rows: DataFrame, text_col: str = "Tweet", label_col: str = "label", penalty: float = 0.0) -> PipelineModel:
     """Fit the pipeline; the rows are kept at hand for its several passes."""
     rows = rows.select(text_col, label_col).persist()
     try:
-        return incident_pipeline(text_col, label_col).fit(rows)
+        return incident_pipeline(text_col, label_col, penalty=penalty).fit(rows)
     finally:
         rows.unpersist()
 
@@ -61,7 +66,7 @@ def fit(rows: DataFrame, text_col: str = "Tweet", label_col: str = "label") -> P
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` (array of four doubles), the four class
     probabilities and ``prediction`` (double), dropping working columns."""
-    working = ["tokens", "filtered_words", "tf", "vector", "rawPrediction"]
+    working = ["tokens", "filtered_words", "tf", "vector", "rawPrediction", *CALIBRATION_COLUMNS]
     out = model.transform(df).withColumn("probability", vector_to_array("probability"))
     out = out.withColumns({name: F.col("probability")[i] for i, name in enumerate(PROBABILITY_COLUMNS)})
     return out.drop(*working)

@@ -10,7 +10,9 @@ from alertlens.functions.geo import geo_point as _geo_point
 from alertlens.functions.time import parse_iso_utc
 from alertlens.operators.cleaning import split_alerts
 from alertlens.operators.geocode import geocode, normalise_gazetteer, with_default_coordinates
+from alertlens.operators.nearby import reported_before
 from alertlens.plans.wire import alerts
+from alertlens.sinks.interim import stored
 from alertlens.sources.tables import read_table
 
 
@@ -124,3 +126,26 @@ def fuzzy_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched place lines resolved by canonical form, by a name inside them or by closest spelling."""
     from alertlens.operators.fuzzy import fuzzy_geocode as resolve
     return resolve(located_alerts(spark, folder), gazetteer(spark, folder))
+
+
+def suggest_places(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Ranked gazetteer places for every distinct line typed into the search box."""
+    from alertlens.operators.suggestions import suggest
+    lines = read_table(spark, folder, "place_lookups").select(tx.place_key(F.col("line")).alias("place_key"))
+    return suggest(lines, gazetteer(spark, folder), most)
+
+
+def answer_place_lookups(spark: SparkSession, folder: str, metres: float = 500.0, hours: float = 24.0) -> DataFrame:
+    """Every search with the place it means (by exact name, else by closest
+    spelling), the alerts near it in the hours before, and the latest of them."""
+    from alertlens.operators.fuzzy import fuzzy_geocode as resolve
+    searches = read_table(spark, folder, "place_lookups").withColumn("place_key", tx.place_key(F.col("line")))
+    lines = searches.filter("place_key <> ''").select(F.col("place_key").alias("id"), F.col("place_key").alias("location")).distinct()
+    lines = geocode(lines, gazetteer(spark, folder))
+    near = resolve(lines, gazetteer(spark, folder)).select("place_key", F.col("lat").alias("f_lat"), F.col("lng").alias("f_lng"))
+    places = stored(lines.join(near, "place_key", "left").select(
+        "place_key", F.coalesce("lat", "f_lat").alias("lat"), F.coalesce("lng", "f_lng").alias("lng")), "searched-places")
+    located = located_alerts(spark, folder).filter("matched").select(
+        parse_iso_utc(F.col("created_at")).alias("created_at"), "lat", "lng")
+    questions = searches.join(places, "place_key", "left").select("lookup_id", F.col("looked_up_at").alias("asked_at"), "lat", "lng")
+    return reported_before(questions, stored(located, "located-alerts"), metres, hours)
