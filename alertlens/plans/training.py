@@ -13,12 +13,9 @@ from alertlens.operators.features import (document_frequency, hashed, sparse_ent
                                           token_rows, tokenizer)
 from alertlens.operators.model import usable_training_rows
 from alertlens.plans.wire import alerts, timed_alerts
-from alertlens.schemas import TRAINING_ROW
 from alertlens.sources.tables import table_path
 from alertlens.sources.training import read_training_table
 
-TRAINING_COLUMNS = [f.name for f in TRAINING_ROW.fields]
-
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled training table, columns in export order."""
@@ -31,9 +28,9 @@ def usable_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact repeats counted once, unusable rows dropped, the body cleaned like
-    alert bodies, empty bodies dropped: one row per Columnid."""
-    rows = usable_training_rows(labelled(spark, folder).dropDuplicates(TRAINING_COLUMNS))
+    """Unusable rows dropped, the body cleaned like alert bodies, empty bodies
+    dropped, and one row kept per Columnid, as rows that share it are copies."""
+    rows = usable_training_rows(labelled(spark, folder))
     rows = rows.withColumn("body", tx.clean_body(F.col("Tweet"))).filter(F.col("body") != "")
     return rows.dropDuplicates(["Columnid"])
 

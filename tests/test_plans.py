@@ -46,3 +46,14 @@ def test_scan_pushdown_and_broadcast(spark, data_root):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, data_root):
     plan = plan_text(wire.latest_alerts_per_account(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_pages_and_training_rows_move_few_times(spark, data_root):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        moves = {f.__name__: plan_text(f(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning")
+                 for f in (pages.page_overlap, training.clean_training_set)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert moves["page_overlap"] <= 6 and moves["clean_training_set"] == 1, moves
