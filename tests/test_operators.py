@@ -83,6 +83,14 @@ def test_gazetteer_keys_unique_and_ambiguous(spark):
                    "4": (False, None, False)}
 
 
+def test_gazetteer_may_come_normalised(spark):
+    gaz = spark.createDataFrame([("Harbor Street", 40.1, -73.9, "street", "A"), ("Twin Park", 40.2, -73.8, "landmark", "B"),
+                                 ("TWIN PARK", 40.3, -73.7, "alias", "B")], GAZETTEER)
+    alerts = spark.createDataFrame([("1", "HARBOR street"), ("2", "Twin Park"), ("3", "")], "id string, location string")
+    want = sorted(geocode(alerts, gaz).collect())
+    assert sorted(geocode(alerts, normalise_gazetteer(gaz)).collect()) == want and len(want) == 3
+
+
 def test_english_only_and_author_filter(spark):
     df = spark.createDataFrame([
         ("1", "en", "Fuego en el edificio"),
