@@ -93,6 +93,11 @@ def allowed_edits(length: Column) -> Column:
     return F.floor(length * MAX_RELATIVE_DISTANCE + 1e-9).cast("int")
 
 
+def edits_within(a: str, b: str, most: str) -> Column:
+    """The edits between two texts, or -1 if there are more than ``most``, which is found out sooner."""
+    return F.expr(f"levenshtein({a}, {b}, {most})")
+
+
 def _piece_start(piece: Column) -> Column:
     """Where a piece of a name of ``size`` characters starts, from 0, when cut for ``edits``."""
     return F.floor(piece * F.col("size") / (F.col("edits") + 1)).cast("int")
@@ -113,7 +118,9 @@ def line_pieces(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each ``part`` of ``canon`` where a piece of a name of one of ``sizes``
     can stand. Edits before a piece shift it by one each at most, and so do
     those after it, seen from the end; a piece with more edits on one side
-    than pieces leaves another free of edits on the other side."""
+    than pieces leaves another free of edits on the other side. A part that
+    stands at two such places comes twice: that is rare, and a distinct over so
+    many rows costs more than it saves."""
     length, piece, edits = F.length("canon"), F.col("piece"), F.col("edits")
     start, longer = _piece_start(piece), length - F.col("size")
     width = _piece_start(piece + 1) - start
@@ -129,7 +136,7 @@ def line_pieces(lines: DataFrame, sizes: DataFrame) -> DataFrame:
             .filter(first <= last)
             .withColumn("at", F.explode(F.sequence(first, last)))
             .withColumn("part", F.substring("canon", F.col("at") + 1, width))
-            .select("place_key", "canon", "size", "edits", "piece", "part").distinct())
+            .select("place_key", "canon", "size", "edits", "piece", "part"))
 
 
 def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -157,6 +164,7 @@ def fuzzy_geocode(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
     names = names.filter(F.col("g_canon") != "").select("g_key", "g_canon", "g_lat", "g_lng")
     sizes = F.broadcast(names.select(F.length("g_canon").alias("size")).distinct())  # a few numbers
     scored = (line_pieces(rest, sizes).join(name_pieces(names), ["size", "edits", "piece", "part"])
+              .filter(edits_within("canon", "g_canon", "edits") >= 0)
               .withColumn("distance", F.levenshtein("canon", "g_canon") / F.greatest(F.length("canon"), F.length("g_canon")))
               .filter((F.col("distance") <= MAX_RELATIVE_DISTANCE) & (numbers("canon") == numbers("g_canon"))))
     nearest = F.rank().over(Window.partitionBy("place_key").orderBy("distance"))

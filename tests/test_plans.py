@@ -5,7 +5,10 @@ gazetteer join."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from alertlens.functions.payload import parse_alert_json
+from alertlens.operators.fuzzy import line_pieces
 from alertlens.plans import dashboard, geo, index, pages, text, training, wire
 
 JOBS = {
@@ -57,3 +60,13 @@ def test_pages_and_training_rows_move_few_times(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert moves["page_overlap"] <= 6 and moves["clean_training_set"] == 1, moves
+
+
+def test_each_value_is_parsed_once(spark):
+    values = spark.createDataFrame([("{}",)], "value string").repartition(1)
+    assert plan_text(values.select(parse_alert_json(F.col("value")).alias("alert"))).count("from_json") == 1
+
+
+def test_parts_of_lines_are_not_gathered(spark):
+    lines = spark.createDataFrame([("harbor street",)], "canon string").repartition(1).withColumn("place_key", F.col("canon"))
+    assert "Aggregate" not in plan_text(line_pieces(lines, spark.createDataFrame([(13,)], "size int")))
