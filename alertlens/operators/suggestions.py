@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.functions import text as tx
-from alertlens.operators.fuzzy import (MAX_RELATIVE_DISTANCE, allowed_edits, canonical_key, line_pieces, name_pieces,
+from alertlens.operators.fuzzy import (MAX_RELATIVE_DISTANCE, canonical_key, edits_within, line_pieces, name_pieces,
                                        numbers)
 from alertlens.sinks.interim import stored
 
@@ -62,11 +62,10 @@ def _misspelled(runs: DataFrame, names: DataFrame) -> DataFrame:
     swapped = swapped.join(names, "letters").select("run", "name", "letters", F.lit(1).alias("edits"))
     sizes = F.broadcast(names.select(F.length("letters").alias("size")).distinct())  # a few numbers
     pieces = line_pieces(runs.select(F.col("run").alias("place_key"), F.col("run").alias("canon")), sizes)
-    most = allowed_edits(F.greatest(F.length("canon"), F.length("g_canon")))
     near = (pieces.join(name_pieces(names.select("name", F.col("letters").alias("g_canon"))), ["size", "edits", "piece", "part"])
             .select(F.col("canon").alias("run"), "name", F.col("g_canon").alias("letters"),
-                    F.levenshtein("canon", "g_canon").alias("edits"), most.alias("most"))
-            .filter(F.col("edits") <= F.col("most")).drop("most"))
+                    edits_within("canon", "g_canon", "edits").alias("edits"))
+            .filter(F.col("edits") >= 0))
     return (near.unionByName(swapped).filter(numbers("run") == numbers("letters"))
             .groupBy("run", "name").agg(F.min("edits").alias("edits")))
 
@@ -110,7 +109,8 @@ def suggest(keys: DataFrame, gazetteer: DataFrame, most: int = 10) -> DataFrame:
     open_runs = stored(runs.join(spans, "place_key", "left").filter(~wider("spans", lambda s: F.lit(True))).drop("spans"), "open-runs")
     # a run becomes a hundred rows, so its few bytes must not be gathered into few tasks
     parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = open_runs.join(_misspelled(open_runs.select("run").repartition(parts, "run").distinct(), names), "run")
+    misspelled = stored(_misspelled(open_runs.select("run").repartition(parts, "run").distinct(), names), "near-names")  # read twice below
+    near = open_runs.join(misspelled, "run")
     fewest = near.groupBy("place_key", "first", "last").agg(F.min("edits").alias("edits")) \
         .groupBy("place_key").agg(F.collect_list(F.struct("first", "last", "edits")).alias("spans"))
     near = near.join(fewest, "place_key").filter(~wider("spans", lambda s: s["edits"] < F.col("edits"))).drop("spans")

@@ -95,3 +95,10 @@ def test_positions_and_all_lines(spark, data_root):
     typed = spark.read.parquet(f"{data_root}/sf0.001/place_lookups.parquet").select(geo.tx.place_key(F.col("line")).alias("place_key")).distinct()
     exact = typed.join(located, "place_key").filter("place_key <> ''")
     assert exact.join(got, "place_key", "left_anti").count() == 0 < exact.count()
+
+
+def test_names_are_compared_once(spark):
+    gazetteer = spark.createDataFrame([("Harbor Street", 40.0, -74.0)], PLACES)
+    found = suggest(spark.createDataFrame([("harbour street",)], "place_key string"), gazetteer)
+    assert "levenshtein" not in found._jdf.queryExecution().optimizedPlan().toString()  # only stored comparisons are read
+    assert [r.name for r in found.collect()] == ["harbor street"]
